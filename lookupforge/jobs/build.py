@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lookupforge.jobs.common import division_feeds, write_table
 from lookupforge.operators import domains as d
 from lookupforge.operators.assemble import build_lookup
-from lookupforge.plans.divisions import CUSTOMER_DIVISION, ORDER_DIVISION
+from lookupforge.plans.divisions import (CUSTOMER_DIVISION, CUSTOMER_LOOKUP_SQL,
+                                         ORDER_DIVISION, ORDER_LOOKUP_SQL)
 from lookupforge.session import fresh_folder
 from lookupforge.sources.feeds import read_feed
 from lookupforge.spec import NIGHTLY
@@ -66,3 +67,18 @@ def union_all_limit(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The orders domain followed by a second copy of its five smallest keys."""
     orders = d.orders_domain(read_feed(spark, feed_dir, "order_feed"), NIGHTLY)
     return orders.unionByName(orders.orderBy("order_id").limit(5))
+
+
+# DuckDB statements stating what the jobs above return, for the nightly
+# parameters; tests compare each job with its statement.
+ROLLING_WINDOW_FILTER_SQL = d.ROLLING_WINDOW_SQL
+ORDERS_DOMAIN_SQL = d.ORDERS_DOMAIN_SQL
+CUSTOMER_ATTRIBUTES_DOMAIN_SQL = d.CUSTOMER_ATTRIBUTES_DOMAIN_SQL
+ORDER_ITEMS_DOMAIN_SQL = d.ORDER_ITEMS_DOMAIN_SQL
+SHIPMENT_DOMAIN_SQL = d.SHIPMENT_DOMAIN_SQL
+CUSTOMER_SUPPORT_DOMAIN_SQL = d.CUSTOMER_SUPPORT_DOMAIN_SQL
+
+UNION_ALL_LIMIT_SQL = f"""
+WITH o AS ({d.ORDERS_DOMAIN_SQL})
+SELECT * FROM o UNION ALL (SELECT * FROM o ORDER BY order_id LIMIT 5)
+"""

@@ -17,7 +17,9 @@ from lookupforge.operators.domains import orders_domain
 from lookupforge.plans import export as ex
 from lookupforge.plans import refresh as rf
 from lookupforge.plans.backfill import order_lookups_by_run_date
-from lookupforge.plans.divisions import DIVISIONS, ORDER_DIVISION, ORDER_LOOKUP_SCHEMA
+from lookupforge.operators.domains import ORDERS_DOMAIN_SQL
+from lookupforge.plans.divisions import (CUSTOMER_LOOKUP_SQL, DIVISIONS, ORDER_DIVISION,
+                                         ORDER_LOOKUP_SQL)
 from lookupforge.plans.serve import point_lookup as probe_one
 from lookupforge.plans.serve import secondary_lookup
 from lookupforge.plans.store import VersionStore
@@ -233,3 +235,109 @@ def dq_status(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One-row quality verdict on the driving orders domain."""
     orders = orders_domain(read_feed(spark, feed_dir, "order_feed"), NIGHTLY)
     return q.dq_status(orders, "order_id", ORDER_DIVISION.min_rows)
+
+
+# DuckDB statements stating what the jobs above return (nightly parameters).
+def _lookup_sql(day: date) -> str:
+    """The order lookup for another run date, stamped at 02:00 of that day."""
+    return ORDER_LOOKUP_SQL.replace("2026-09-30", day.isoformat())
+
+
+def _orders_sql(day: date) -> str:
+    return ORDERS_DOMAIN_SQL.replace("2026-09-30", day.isoformat())
+
+
+GATED_REFRESH_SQL = ORDER_LOOKUP_SQL
+ATOMIC_PUBLISH_SQL = ORDER_LOOKUP_SQL
+REFRESH_RESTART_SQL = ORDER_LOOKUP_SQL
+PARQUET_EXPORT_SQL = ORDER_LOOKUP_SQL
+KEY_CLUSTERED_LAYOUT_SQL = ORDER_LOOKUP_SQL
+ROLLBACK_SQL = _lookup_sql(date(2026, 9, 29))
+
+VERSION_RETENTION_SQL = "\nUNION ALL\n".join(
+    f"SELECT {rank}::INTEGER AS version_rank, DATE '{day}' AS as_of, "
+    f"(SELECT count(*) FROM ({_orders_sql(day)})) AS row_count"
+    for rank, day in enumerate([date(2026, 9, 30), date(2026, 9, 29), date(2026, 9, 28)]))
+
+DATED_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{day}' AS run_date, count(*) AS row_count, "
+    f"count(DISTINCT order_id) AS distinct_keys FROM ({_orders_sql(day)})"
+    for day in [date(2026, 9, 24) + timedelta(days=i) for i in range(7)])
+
+HISTORY_BACKFILL_SNAPSHOTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{day}' AS run_date, count(*) AS row_count, "
+    f"count(open_ticket_count) AS open_ticket_orders, "
+    f"count(*) FILTER (WHERE carrier IS NULL) AS unshipped_orders FROM ({_lookup_sql(day)})"
+    for day in [date(2026, 9, 1) + timedelta(days=i) for i in range(30)])
+
+PHASE_ENTRY_POINTS_SQL = f"""
+SELECT * FROM (VALUES ('preflight', 'ok', NULL::BIGINT),
+  ('build', 'ok', (SELECT count(*) FROM ({ORDERS_DOMAIN_SQL}))),
+  ('serve', 'ok', (SELECT count(*) FROM ({ORDERS_DOMAIN_SQL})))) AS r(phase, status, rows)
+"""
+
+MULTI_DIVISION_REFRESH_SQL = f"""
+SELECT 'ecommerce_orders' AS division, 'published' AS status, count(*) AS row_count,
+       count(DISTINCT order_id) AS distinct_keys FROM ({ORDER_LOOKUP_SQL})
+UNION ALL
+SELECT 'customers', 'published', count(*), count(DISTINCT customer_id)
+FROM ({CUSTOMER_LOOKUP_SQL})
+"""
+
+POINT_LOOKUP_SQL = f"""
+WITH lk AS ({ORDER_LOOKUP_SQL})
+SELECT * FROM lk WHERE order_id = (SELECT min(order_id) FROM lk) OR order_id = '{MISSING_ORDER}'
+"""
+
+SECONDARY_KEY_LOOKUP_SQL = f"""
+WITH lk AS ({ORDER_LOOKUP_SQL})
+SELECT * FROM lk WHERE customer_id = 'CUST-0000000000'
+   OR customer_id = (SELECT customer_id FROM lk ORDER BY order_id LIMIT 1)
+"""
+
+SERVING_CAST_SQL = f"""
+WITH lk AS ({ORDER_LOOKUP_SQL})
+SELECT order_id, customer_id, strftime(order_date, '%Y-%m-%d') AS order_date, order_status,
+       CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total_amount,
+       customer_name, customer_email, loyalty_tier,
+       strftime(signup_date, '%Y-%m-%d') AS signup_date,
+       item_count, total_quantity, distinct_products, carrier, tracking_number,
+       strftime(ship_date, '%Y-%m-%d') AS ship_date, delivery_status, open_ticket_count,
+       CASE WHEN microsecond(last_ticket_date) % 1000000 = 0
+            THEN strftime(last_ticket_date, '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(last_ticket_date, '%Y-%m-%dT%H:%M:%S.%f') END AS last_ticket_date,
+       strftime(_loaded_at, '%Y-%m-%dT%H:%M:%S') AS _loaded_at
+FROM lk
+"""
+
+ROW_COUNT_RECONCILE_SQL = f"""
+SELECT count(*) AS built_rows, count(*) AS served_rows, 0.0::DOUBLE AS relative_diff,
+       'ok' AS status FROM ({ORDERS_DOMAIN_SQL})
+"""
+
+VOLUME_DROP_CHECK_SQL = f"""
+WITH c AS (SELECT (SELECT count(*) FROM ({_orders_sql(date(2026, 9, 29))})) AS previous_rows,
+                  (SELECT count(*) FROM ({ORDERS_DOMAIN_SQL})) AS candidate_rows)
+SELECT previous_rows, candidate_rows,
+       (previous_rows - candidate_rows) / previous_rows AS drop_ratio,
+       (previous_rows - candidate_rows) / previous_rows >= 0.9 AS flagged
+FROM c
+"""
+
+DRIVING_DOMAIN_GATE_SQL = f"""
+WITH c AS (SELECT count(*) AS row_count, count(DISTINCT order_id) AS distinct_keys
+           FROM ({ORDERS_DOMAIN_SQL}))
+SELECT row_count, distinct_keys, row_count >= 10 AND row_count = distinct_keys AS passed,
+       CASE WHEN row_count < 10 THEN 'min_rows'
+            WHEN row_count <> distinct_keys THEN 'duplicate_keys' END AS reason
+FROM c
+"""
+
+DQ_STATUS_SQL = f"""
+WITH c AS (SELECT count(*) AS row_count, count(DISTINCT order_id) AS distinct_keys
+           FROM ({ORDERS_DOMAIN_SQL}))
+SELECT CASE WHEN row_count < 10 THEN 'FAIL: driving domain has fewer than min_rows'
+            WHEN row_count <> distinct_keys THEN 'FAIL: duplicate order_id detected'
+            ELSE 'PASS' END AS dq_status, row_count, distinct_keys
+FROM c
+"""
