@@ -341,3 +341,27 @@ SELECT CASE WHEN row_count < 10 THEN 'FAIL: driving domain has fewer than min_ro
             ELSE 'PASS' END AS dq_status, row_count, distinct_keys
 FROM c
 """
+
+
+DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def database_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Bulk-load the serving-ready lookup into an embedded in-memory database.
+
+    The database lives inside this session's JVM, so only this process sees
+    it; returns the staging table read back through the connection.
+    """
+    from lookupforge.sources.jdbc import load_staging, read_table
+    import uuid
+    lookup = build_lookup(ORDER_DIVISION, division_feeds(spark, feed_dir, ORDER_DIVISION), NIGHTLY)
+    served = cast_for_serving(lookup)
+    url = f"jdbc:derby:memory:lookup_{uuid.uuid4().hex[:10]};create=true"
+    load_staging(served, url, "LOOKUP_STAGING", "order_id", max_writers=2, driver=DERBY_DRIVER,
+                 column_types="order_id VARCHAR(64)")
+    staged = read_table(spark, url, "LOOKUP_STAGING", driver=DERBY_DRIVER)
+    return staged.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                           for f in served.schema.fields])
+
+
+DATABASE_LOAD_SQL = SERVING_CAST_SQL
