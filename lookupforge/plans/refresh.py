@@ -7,17 +7,19 @@ separate invocations:
   contract, reading no data and writing nothing;
 * ``build`` writes the domain tables, gates the written driving domain, then
   assembles the lookup from the written domains (so the gate and the join
-  see the same rows) and records the built row count under the run id;
-* ``serve`` stages the lookup as a new version, refuses duplicate keys,
-  commits the version (once per run id) and reconciles served rows with
-  the recorded count.
+  see the same rows), writes it once as a staged, uncommitted version (the
+  Parquet export) and records the built row count under the run id;
+* ``serve`` refuses duplicate keys in the staged version, commits it (once
+  per run id) and reconciles served rows with the recorded count.
 
 A failure anywhere before the commit leaves the live version untouched.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lookupforge.operators import quality as q
 from lookupforge.operators.assemble import assemble, build_domains
+from lookupforge.plans import fsio
 from lookupforge.plans.store import VersionStore
 from lookupforge.spec import Division, Feeds, RunContext
 
@@ -57,9 +60,6 @@ class Paths:
     def run(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
 
-    def built_lookup(self, run_id: str) -> str:
-        return f"{self.run(run_id)}/lookup"
-
     def build_record(self, run_id: str) -> str:
         return f"{self.run(run_id)}/build_record"
 
@@ -94,9 +94,13 @@ def preflight(spark: SparkSession, division: Division, feeds: Feeds,
 
 
 def build(spark: SparkSession, division: Division, feeds: Feeds, ctx: RunContext,
-          paths: Paths, report: RefreshReport | None = None, hook: Hook | None = None
-          ) -> RefreshReport:
-    """Write domains, gate the driving domain, write the lookup, record its count."""
+          paths: Paths, report: RefreshReport | None = None, hook: Hook | None = None,
+          max_rows_per_file: int | None = None, layout=None) -> RefreshReport:
+    """Write domains, gate the driving domain, stage the lookup, record the run.
+
+    The lookup is written once, straight into the store as an uncommitted
+    version of this run; earlier uncommitted attempts of the run are dropped.
+    """
     report = report or RefreshReport(division.name, ctx.id)
     driving_path = paths.domain(division.driving.name)
     division.driving.build(feeds, ctx).write.mode("overwrite").parquet(driving_path)
@@ -107,49 +111,66 @@ def build(spark: SparkSession, division: Division, feeds: Feeds, ctx: RunContext
     report.built_rows = gate["row_count"]
     _step(report, "gate", hook)
     built = build_domains(division, feeds, ctx, scope_prune=True, driving=driving)
+
+    def write(domain) -> None:
+        built[domain.name].write.mode("overwrite").parquet(paths.domain(domain.name))
+
+    # Independent jobs: submitted together, their tasks share the cluster.
+    with ThreadPoolExecutor(max_workers=len(division.enrichments) or 1) as pool:
+        list(pool.map(write, division.enrichments))
     written = {division.driving.name: driving}
     for domain in division.enrichments:
-        built[domain.name].write.mode("overwrite").parquet(paths.domain(domain.name))
         written[domain.name] = spark.read.parquet(paths.domain(domain.name))
         _step(report, f"domain:{domain.name}", hook)
-    lookup = assemble(division, written, ctx)
-    lookup.write.mode("overwrite").parquet(paths.built_lookup(ctx.id))
-    _step(report, "lookup", hook)
-    spark.createDataFrame([(ctx.id, report.built_rows, ctx.as_of.isoformat())],
-                          "run_id string, built_rows bigint, as_of string") \
-        .coalesce(1).write.mode("overwrite").json(paths.build_record(ctx.id))
+    store = VersionStore(spark, paths.live, backups=division.backups)
+    store.discard_unpublished(ctx.id)
+    version = store.stage(assemble(division, written, ctx), ctx.id,
+                          max_records_per_file=max_rows_per_file, layout=layout)
+    report.version = version
+    _step(report, "staged", hook)
+    record = {"run_id": ctx.id, "built_rows": report.built_rows,
+              "as_of": ctx.as_of.isoformat(), "version": version}
+    fsio.write_new(spark, f"{paths.build_record(ctx.id)}/{version.replace('/', '-')}.json",
+                   json.dumps(record))
     _step(report, "recorded", hook)
     return report
 
 
 def recorded_build(spark: SparkSession, paths: Paths, run_id: str) -> dict:
-    return spark.read.json(paths.build_record(run_id)).first().asDict()
+    """The newest build record of ``run_id``."""
+    folder = paths.build_record(run_id)
+    names = [n for n in fsio.names(spark, folder) if n.endswith(".json")]
+    if not names:
+        raise RuntimeError(f"run {run_id} has no recorded build")
+    records = [json.loads(fsio.read(spark, f"{folder}/{n}")) for n in names]
+    staged = [r for r in records if fsio.exists(spark, f"{paths.live}/versions/{r['version']}")]
+    return (staged or records)[-1]
 
 
 def serve(spark: SparkSession, division: Division, ctx: RunContext, paths: Paths,
-          report: RefreshReport | None = None, hook: Hook | None = None,
-          max_rows_per_file: int | None = None, layout=None) -> RefreshReport:
-    """Stage, check, commit (at most once per run id) and reconcile."""
+          report: RefreshReport | None = None, hook: Hook | None = None) -> RefreshReport:
+    """Check the staged version, commit it (at most once per run id), reconcile.
+
+    Duplicate keys and the row count come from one aggregation over the
+    staged files; only when keys repeat does a second pass list them.
+    """
     report = report or RefreshReport(division.name, ctx.id)
     store = VersionStore(spark, paths.live, backups=division.backups)
     record = recorded_build(spark, paths, ctx.id)
     report.built_rows = record["built_rows"]
     done = store.published_run(ctx.id)
     if done is None:
-        store.discard_unpublished(ctx.id)
-        lookup = spark.read.parquet(paths.built_lookup(ctx.id))
-        version = store.stage(lookup, ctx.id, max_records_per_file=max_rows_per_file,
-                              layout=layout)
-        _step(report, "staged", hook)
+        version = record["version"]
         staged = store.read_version(version)
-        if not division.allow_duplicate_keys:
+        counts = q.key_counts(staged, division.key).first()
+        if not division.allow_duplicate_keys and counts["row_count"] != counts["distinct_keys"]:
             q.refuse_duplicates(staged, division.key)
         _step(report, "checked", hook)
-        served_rows = staged.count()
-        done = store.publish(version, ctx.id, ctx.as_of.isoformat(), served_rows)
+        done = store.publish(version, ctx.id, ctx.as_of.isoformat(), counts["row_count"])
         _step(report, "published", hook)
-    report.version = done.version
-    report.served_rows = store.read_live().count()
+    live = store.live()
+    report.version = live.version
+    report.served_rows = live.row_count
     rec = q.reconcile_report(spark, report.built_rows, report.served_rows,
                              division.tolerance).first()
     report.reconcile_status = rec["status"]
@@ -159,14 +180,19 @@ def serve(spark: SparkSession, division: Division, ctx: RunContext, paths: Paths
 
 
 def gated_refresh(spark: SparkSession, division: Division, feeds: Feeds, ctx: RunContext,
-                  root: str, hook: Hook | None = None, **serve_options) -> RefreshReport:
-    """All three phases in order; a failed check raises before the commit."""
+                  root: str, hook: Hook | None = None, **write_options) -> RefreshReport:
+    """All three phases in order; a failed check raises before the commit.
+
+    Rerunning a run id that already committed only reconciles again, so a
+    retry after a stop at any point ends as one uninterrupted run would.
+    """
     report = RefreshReport(division.name, ctx.id)
-    preflight(spark, division, feeds, ctx)
-    _step(report, "preflight", hook)
     paths = Paths(root, division)
-    build(spark, division, feeds, ctx, paths, report, hook)
-    return serve(spark, division, ctx, paths, report, hook, **serve_options)
+    if VersionStore(spark, paths.live).published_run(ctx.id) is None:
+        preflight(spark, division, feeds, ctx)
+        _step(report, "preflight", hook)
+        build(spark, division, feeds, ctx, paths, report, hook, **write_options)
+    return serve(spark, division, ctx, paths, report, hook)
 
 
 def live_lookup(spark: SparkSession, division: Division, root: str) -> DataFrame:

@@ -3,37 +3,32 @@
 A table lives under ``root``::
 
     root/versions/<run_id>/<attempt>/part-*.parquet   one folder per staged attempt
-    root/_log/<seq>-<tag>/part-*.json                  one entry per commit
+    root/_log/<seq>.<action>.<run_id>.json            one entry per commit
 
 Staging writes a new attempt folder and never touches live data. A commit
-appends one single-row log entry naming the live version and the retained
-backups, so its cost does not depend on the table's size, and a reader sees
-either the previous entry or the new one. Rolling back appends an entry that
-makes the previous version live again. Retention keeps the live version and
-``backups`` predecessors; versions that fall out are unreachable at once, and
-folders this store wrote during the current run are deleted.
+adds one small log entry (temporary file renamed into place) naming the live
+version and the retained backups, so its cost does not depend on the
+table's size, and a reader sees either the previous entry or the new one.
+Rolling back adds an entry that makes the previous version live again.
+Retention keeps the live version and ``backups`` predecessors; versions that
+fall out are unreachable at once, and folders this store wrote during the
+current run are deleted.
 
 Assumes one writer per table at a time, as a scheduler provides.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType)
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
-LOG_SCHEMA = StructType([
-    StructField("seq", LongType()), StructField("action", StringType()),
-    StructField("version", StringType()), StructField("run_id", StringType()),
-    StructField("as_of", StringType()), StructField("row_count", LongType()),
-    StructField("committed_at", StringType()),
-    StructField("retained", ArrayType(StringType())),
-])
+from lookupforge.plans import fsio
 
 
 class RollbackError(RuntimeError):
@@ -52,10 +47,9 @@ class Commit:
     retained: tuple[str, ...]
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def _safe(run_id: str) -> str:
+    """A run id as it appears in an entry name."""
+    return re.sub(r"[^A-Za-z0-9_-]", "_", run_id)
 
 
 class VersionStore:
@@ -68,19 +62,21 @@ class VersionStore:
         self._written: set[str] = set()
 
     # -- reading -------------------------------------------------------------
+    def _entries(self) -> list[str]:
+        return [n for n in fsio.names(self.spark, f"{self.root}/_log") if n.endswith(".json")]
+
+    def _load(self, name: str) -> Commit:
+        data = json.loads(fsio.read(self.spark, f"{self.root}/_log/{name}"))
+        return Commit(**{**data, "retained": tuple(data["retained"])})
+
     def history(self) -> list[Commit]:
-        """All commits, oldest first (the log is tiny: one row per commit)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/*").collect()
-        except AnalysisException:
-            return []
-        commits = [Commit(r.seq, r.action, r.version, r.run_id, r.as_of, r.row_count,
-                          r.committed_at, tuple(r.retained or ())) for r in rows]
-        return sorted(commits, key=lambda c: c.seq)
+        """All commits, oldest first."""
+        return [self._load(n) for n in self._entries()]
 
     def live(self) -> Commit | None:
-        commits = self.history()
-        return commits[-1] if commits else None
+        """The newest commit; reads one small file."""
+        entries = self._entries()
+        return self._load(entries[-1]) if entries else None
 
     def version_path(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
@@ -99,15 +95,19 @@ class VersionStore:
 
     def retained(self) -> list[Commit]:
         """The publish commits of the live version and its retained backups."""
-        commits = self.history()
-        if not commits:
+        live = self.live()
+        if live is None:
             return []
-        by_version = {c.version: c for c in commits if c.action == "publish"}
-        return [by_version[v] for v in commits[-1].retained]
+        wanted = set(live.retained)
+        by_version = {c.version: c for c in self.history()
+                      if c.action == "publish" and c.version in wanted}
+        return [by_version[v] for v in live.retained]
 
     def published_run(self, run_id: str) -> Commit | None:
-        return next((c for c in self.history() if c.action == "publish" and c.run_id == run_id),
-                    None)
+        """The commit that published ``run_id``, found from entry names alone."""
+        suffix = f".publish.{_safe(run_id)}.json"
+        match = [n for n in self._entries() if n.endswith(suffix)]
+        return self._load(match[0]) if match else None
 
     # -- writing -------------------------------------------------------------
     def stage(self, df: DataFrame, run_id: str, max_records_per_file: int | None = None,
@@ -127,16 +127,14 @@ class VersionStore:
         return version
 
     def _append(self, action: str, version: str, run_id: str, as_of: str | None,
-                row_count: int | None, retained: list[str]) -> Commit:
-        seq = (self.live().seq + 1) if self.live() else 1
+                row_count: int | None, retained: list[str], current: Commit | None) -> Commit:
+        seq = current.seq + 1 if current else 1
         commit = Commit(seq, action, version, run_id, as_of, row_count,
                         datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
                         tuple(retained))
-        entry = self.spark.createDataFrame([(commit.seq, action, version, run_id, as_of,
-                                             row_count, commit.committed_at, list(retained))],
-                                           LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_log/{seq:012d}-{uuid.uuid4().hex[:8]}")
+        body = json.dumps({**asdict(commit), "retained": list(retained)})
+        fsio.write_new(self.spark, f"{self.root}/_log/{seq:012d}.{action}.{_safe(run_id)}.json",
+                       body)
         return commit
 
     def publish(self, version: str, run_id: str, as_of: str | None = None,
@@ -146,14 +144,16 @@ class VersionStore:
         Idempotent per ``run_id``: a run already published is not published
         again, and the staged attempt is dropped instead.
         """
-        done = self.published_run(run_id)
+        commits = self.history()
+        done = next((c for c in commits if c.action == "publish" and c.run_id == run_id), None)
         if done is not None:
-            self._drop_own(version)
+            if version != done.version:
+                self._drop_own(version)
             return done
-        current = self.live()
+        current = commits[-1] if commits else None
         previous = list(current.retained) if current else []
         retained = [version, *previous][: self.backups + 1]
-        commit = self._append("publish", version, run_id, as_of, row_count, retained)
+        commit = self._append("publish", version, run_id, as_of, row_count, retained, current)
         for stale in previous:
             if stale not in retained:
                 self._drop_own(stale)
@@ -164,32 +164,30 @@ class VersionStore:
 
         Refuses when no earlier published version exists; live is unchanged.
         """
-        current = self.live()
+        commits = self.history()
+        current = commits[-1] if commits else None
         if current is None or len(current.retained) < 2:
             raise RollbackError(f"no earlier published version under {self.root}")
         target = current.retained[1]
-        source = next(c for c in self.history() if c.action == "publish" and c.version == target)
+        source = next(c for c in commits if c.action == "publish" and c.version == target)
         return self._append("rollback", target, run_id, source.as_of, source.row_count,
-                            list(current.retained[1:]))
+                            list(current.retained[1:]), current)
 
-    def discard_unpublished(self, run_id: str) -> None:
+    def discard_unpublished(self, run_id: str, keep: str | None = None) -> None:
         """Delete attempts of ``run_id`` that were staged but never committed.
 
         Belongs to retrying the same run: partial output of a stopped attempt
-        of this run is never read, and is removed here.
+        of this run is never read, and is removed here. ``keep`` names an
+        attempt to leave in place.
         """
-        published = {c.version for c in self.history()}
-        fs, path = _hadoop_fs(self.spark, self.version_path(run_id))
-        if not fs.exists(path):
-            return
-        for status in fs.listStatus(path):
-            version = f"{run_id}/{status.getPath().getName()}"
+        published = {c.version for c in self.history()} | ({keep} if keep else set())
+        for attempt in fsio.names(self.spark, self.version_path(run_id)):
+            version = f"{run_id}/{attempt}"
             if version not in published:
-                fs.delete(status.getPath(), True)
+                fsio.delete_tree(self.spark, self.version_path(version))
 
     def _drop_own(self, version: str) -> None:
         """Delete a version folder only if this store wrote it in this run."""
         if version in self._written:
-            fs, path = _hadoop_fs(self.spark, self.version_path(version))
-            fs.delete(path, True)
+            fsio.delete_tree(self.spark, self.version_path(version))
             self._written.discard(version)
