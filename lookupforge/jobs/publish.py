@@ -232,7 +232,7 @@ def driving_domain_gate(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def dq_status(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """One-row quality verdict on the driving orders domain."""
+    """One-row quality outcome for the driving orders domain."""
     orders = orders_domain(read_feed(spark, feed_dir, "order_feed"), NIGHTLY)
     return q.dq_status(orders, "order_id", ORDER_DIVISION.min_rows)
 

@@ -62,7 +62,7 @@ def enforce_gate(report: DataFrame) -> dict:
 
 
 def dq_status(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """One-row verdict; too few rows is reported ahead of duplicates."""
+    """One-row outcome; too few rows is reported ahead of duplicates."""
     status = (F.when(F.col("row_count") < min_rows,
                      F.lit("FAIL: driving domain has fewer than min_rows"))
               .when(F.col("row_count") != F.col("distinct_keys"),

@@ -61,11 +61,11 @@ FAST = {build.orders_domain, build.order_lookup, build.customer_attributes_domai
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_statement(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in FAST],
                          ids=[job.__name__ for job, _ in CASES if job in FAST])
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_sql_statement_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
