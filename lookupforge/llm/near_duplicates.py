@@ -29,7 +29,7 @@ from lookupforge.session import fresh_folder
 
 SIDE = 12   # keys in each of the two collections
 BAND = 3    # minhashes in a key
-NEAR, JOIN = 0.7, 0.5   # estimates: a leader this near makes a new one needless; groups reach this far
+NEAR, JOIN = 0.6, 0.4   # estimates: a leader this near makes a new one needless; groups reach this far
 GROUP_SHINGLES = 500_000   # larger groups are compared in blocks
 
 
@@ -94,11 +94,16 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")
     shingles, owners = shingles[order], owners[order]
-    part, links = np.arange(len(sets)), []
-    for i, own in enumerate(sets):
-        if (part == part[0]).all():
-            break
-        first, last = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
+    part, links, open_sets = np.arange(len(sets)), [], np.ones(len(sets), dtype=bool)
+    while True:
+        # A link between parts shows from either end, so one part, the largest, needn't be looked at.
+        waiting = np.bincount(part[open_sets], minlength=len(sets))
+        rest = np.flatnonzero(open_sets & (part != waiting.argmax()))
+        if not len(rest):
+            return links
+        i = int(rest[0])
+        open_sets[i] = False
+        first, last = np.searchsorted(shingles, sets[i]), np.searchsorted(shingles, sets[i], side="right")
         counts = last - first
         places = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
         common = np.bincount(owners[places], minlength=len(sets))
@@ -107,7 +112,6 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
             if other != part[i]:
                 links.append((i, int(np.flatnonzero(similar & (part == other))[0])))
                 part[part == other] = part[i]
-    return links
 
 
 def _verified_links(documents: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -115,8 +119,10 @@ def _verified_links(documents: DataFrame, texts: DataFrame, percent: int) -> Dat
     keys = texts.select("node", F.explode(_table_keys(F.col("keys"))).alias("key"))
     shared = (keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key")))
               .where("n > 1").select("key", "node"))
-    around = _written(shared.join(texts.select("node", "signature"), "node")
-                      .repartition("key").sortWithinPartitions("key", "node")
+    # Texts with many neighbours lead, so that the buckets of a group agree on a few leaders.
+    neighbours = F.count(F.lit(1)).over(Window.partitionBy("node"))
+    around = _written(shared.join(texts.select("node", "signature"), "node").withColumn("neighbours", neighbours)
+                      .repartition("key").sortWithinPartitions("key", F.desc("neighbours"), "node")
                       .mapInPandas(_around_leaders, "leader long, node long").distinct(), "near-groups")
     groups = around.unionByName(around.select("leader", F.col("leader").alias("node")).distinct())
 
