@@ -154,8 +154,9 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Two texts are linked if their sets of 2-word shingles share ``percent`` % of
     their union. Returns for each row ``doc_id, n_shingles, component_id`` (the
-    smallest ``doc_id`` of its group), ``kept`` (whether it is that one) and
-    ``text_hash``, which tells rows with the same ``doc_id`` apart.
+    smallest ``doc_id`` of its group), ``kept`` (whether it is that one),
+    ``text_hash``, which tells rows with the same ``doc_id`` apart, and
+    ``component``, a number of the group (NULL for texts without words).
     Texts that are NULL, empty or without words are linked with nothing. Rows
     that share a ``doc_id`` are judged each by its own text; a row without one
     belongs to its group but is kept only if the whole group has none.
@@ -171,18 +172,20 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     joined = texts.select("words", "node", "smallest").join(parts, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = joined.join(smallest, "component").select("words", "component_id")
+    named = joined.join(smallest, "component").select("words", "component", "component_id")
     return (rows.select("doc_id", "text_hash", "n_shingles", "words").join(named, "words", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("words").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id"), "text_hash")
+                    .alias("component_id"), "text_hash", "component")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def keep_one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The documents with one row left of each group of near-duplicates, all columns kept."""
+    row = F.struct("doc_id", "text_hash")
     kept = (find_near_duplicates(documents, percent).where("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
+            .groupBy("component", F.when(F.col("component").isNull(), row).alias("wordless"))
+            .agg(F.min(row).alias("row")).select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")))
     return (documents.withColumn("_text_hash", F.xxhash64("text"))
             .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
             .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))

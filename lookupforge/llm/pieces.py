@@ -79,6 +79,7 @@ def frequent_pieces(documents: DataFrame, count: int = 10_000, tracked: int = 20
                 .where(F.length("piece") <= 64)
                 .groupBy((F.spark_partition_id() % 16).alias("part"))
                 .agg(F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("sketch")))
-    top = (sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+    # Grouped by a constant, an empty corpus gives no row; without a key the merge would fail.
+    top = (sketches.groupBy(F.lit("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
            .select(F.expr(f"approx_top_k_estimate(sketch, {count})").alias("top")).first())
-    return [row.item for row in top.top or ()]
+    return [row.item for row in top.top] if top else []
