@@ -19,8 +19,8 @@ from lookupforge.operators.history import (linked_clusters, merge_versions, vali
                                            version_diff)
 from lookupforge.plans.backfill import order_lookups_by_run_date
 from lookupforge.plans.divisions import ORDER_DIVISION, ORDER_LOOKUP_COLUMNS, ORDER_LOOKUP_SQL
-from lookupforge.session import fresh_folder
-from lookupforge.sources.feeds import FEED_CHANGE_TIME, FEED_SCHEMAS, read_feed, read_feeds
+from lookupforge.session import checkpointed, fresh_folder
+from lookupforge.sources.feeds import FEED_CHANGE_TIME, FEED_SCHEMAS, feed_drift, feed_path, read_feed, read_feeds
 from lookupforge.spec import NIGHTLY
 
 KEY_COLUMNS = [("order_feed", "order_id"), ("order_feed", "customer_id"),
@@ -117,17 +117,29 @@ def column_coverage_check(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def schema_contract_check(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Each domain's resolved columns against its contract; reads no data rows."""
-    feeds = division_feeds(spark, feed_dir, ORDER_DIVISION)
+    """Each domain's columns against its contract, and its feed's own schema against the declared one.
+
+    Reads file footers but no data rows. A column that the delivered feed lacks
+    or has with another type is reported under the domain that reads the feed.
+    """
+    feeds = {name: spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(feed_dir, name))
+             for name in ORDER_DIVISION.feeds}
     domains = build_domains(ORDER_DIVISION, feeds, NIGHTLY)
-    produced = {d.name: (d.contract, domains[d.name].schema) for d in ORDER_DIVISION.domains}
-    return q.schema_contract_report(spark, produced)
+    rows = []
+    for domain in ORDER_DIVISION.domains:
+        found = {row[1]: row for row in
+                 q.schema_contract_rows(domain.name, domain.contract, domains[domain.name].schema)}
+        for column, declared, delivered in feed_drift(spark, feed_dir, domain.source):
+            status = "missing" if delivered is None else "type_mismatch"
+            found[column] = (domain.name, column, status, declared, delivered)
+        rows += found.values()
+    return spark.createDataFrame(rows, q.SCHEMA_REPORT)
 
 
 def enrichment_scope_pruning(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rows of each enrichment domain built only for keys the orders domain holds."""
     feeds = division_feeds(spark, feed_dir, ORDER_DIVISION)
-    orders = orders_domain(feeds["order_feed"], NIGHTLY).checkpoint()
+    orders = checkpointed(orders_domain(feeds["order_feed"], NIGHTLY))
     parts = []
     for domain in ORDER_DIVISION.enrichments:
         keys = in_scope_keys(orders, domain.attach_on, domain.key)
@@ -147,7 +159,7 @@ VALUE_COLUMNS = [c for c in ORDER_LOOKUP_COLUMNS if c != "_loaded_at"]
 def _two_days(spark: SparkSession, feed_dir: str):
     feeds = division_feeds(spark, feed_dir, ORDER_DIVISION)
     first = NIGHTLY.as_of - timedelta(days=1)
-    both = order_lookups_by_run_date(feeds, NIGHTLY, first, NIGHTLY.as_of).checkpoint()
+    both = checkpointed(order_lookups_by_run_date(feeds, NIGHTLY, first, NIGHTLY.as_of))
     previous = both.where(F.col("run_date") == F.lit(first)).drop("run_date")
     current = both.where(F.col("run_date") == F.lit(NIGHTLY.as_of)).drop("run_date")
     return previous, current

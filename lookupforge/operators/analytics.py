@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lookupforge.session import checkpointed
+
 
 def valid_amount(col: str = "total_amount") -> Column:
     """The amount, with NaN read as missing."""
@@ -107,8 +109,8 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.01) -> Data
     adds one partial count per task), written once to the checkpoint folder,
     and the total is taken from those counts rather than a second scan.
     """
-    counts = (df.where(F.col(column).isNotNull()).groupBy(column)
-              .agg(F.count(F.lit(1)).alias("_lines"))).checkpoint()
+    counts = checkpointed(df.where(F.col(column).isNotNull()).groupBy(column)
+                          .agg(F.count(F.lit(1)).alias("_lines")))
     total = counts.agg(F.sum("_lines")).first()[0] or 0
     if total == 0:
         return counts.select(column, F.col("_lines").alias("approx_lines"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookupforge.functions.compare import same
+from lookupforge.operators.components import connected_components
 
 
 def validity_history(versions: DataFrame, key: str, valid_from: str,
@@ -26,34 +27,22 @@ def validity_history(versions: DataFrame, key: str, valid_from: str,
                     F.col("valid_to").isNull().alias("is_current"), *attributes))
 
 
-def linked_clusters(links: DataFrame, node: str, via: str, nodes: DataFrame,
-                    max_rounds: int = 100) -> DataFrame:
-    """Connected components of nodes that share a ``via`` value, transitively.
+def linked_clusters(links: DataFrame, node: str, via: str, nodes: DataFrame) -> DataFrame:
+    """Groups of nodes that share a ``via`` value, transitively and without a limit on length.
 
-    Label propagation: every node starts with its own id as label; each
-    round, each ``via`` value takes the smallest label among its nodes and
-    each node the smallest label among its values. Labels only shrink, and
-    they settle at the smallest node id of each component. Every round is
-    two map-side-combined aggregations and two joins, and is written to the
-    checkpoint folder so lineage stays short. Returns ``(node, cluster_id,
-    cluster_size)`` for every row of ``nodes`` (a one-column DataFrame).
+    Each node is linked to the smallest one with the same ``via`` value, so a
+    value shared by many nodes needs one link for each of them. Returns
+    ``(node, cluster_id, cluster_size)`` for every distinct row of ``nodes`` (a
+    one-column DataFrame); ``cluster_id`` is the smallest node of the cluster.
     """
-    edges = links.where(F.col(node).isNotNull() & F.col(via).isNotNull()) \
-                 .select(node, via).distinct().checkpoint()
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        via_label = (edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vl")))
-        proposed = (edges.join(via_label, via).groupBy(node).agg(F.min("vl").alias("pl")))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least(F.col("label"), F.coalesce("pl", "label")).alias("label"),
-                           (F.col("pl") < F.col("label")).alias("_moved"))).checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("cluster_id"),
-                                              "cluster_size")
+    shared = links.where(F.col(node).isNotNull() & F.col(via).isNotNull()).select(node, via)
+    smallest = shared.groupBy(via).agg(F.min(node).alias("_smallest"))
+    parts = connected_components(shared.join(smallest, via), node, "_smallest")
+    labels = (nodes.select(node).distinct()
+              .join(parts.select(F.col("node").alias(node), "component"), node, "left")
+              .select(node, F.coalesce("component", node).alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select(node, "cluster_id", "cluster_size")
 
 
 def _paired(previous: DataFrame, current: DataFrame, key: str,

@@ -138,14 +138,20 @@ def _robust_z(df: DataFrame, column: str, out: str) -> DataFrame:
     return df.withColumn(out, F.abs(F.col(column) - F.lit(med)) / F.lit(scale))
 
 
+#: Orders that the spread over all customers weighs against a customer's own.
+SPREAD_ORDERS = 5
+
+
 def amount_anomalies(orders: DataFrame, facts: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score in-scope orders whose total is unusual for its lines or its customer.
 
     ``line_z`` is the robust z-score of log(total / line amount) across all
     orders; ``customer_z`` the robust distance of the total from the
-    customer's median in-scope total (customers with 5 or more orders), both
-    from bounded, mergeable quantile sketches, so a customer holding a large
-    share of orders is summarized map-side like any other. The
+    customer's median in-scope total. A customer's own spread counts as much as
+    the orders behind it: it is averaged with the spread over all customers,
+    which weighs ``SPREAD_ORDERS`` orders. Medians come from bounded, mergeable
+    quantile sketches, so a customer holding a large share of orders is
+    summarized map-side like any other. The
     score is the larger of the two; ``threshold`` flags. A missing or NaN
     total is flagged with an infinite score.
     """
@@ -158,13 +164,14 @@ def amount_anomalies(orders: DataFrame, facts: DataFrame, threshold: float = 3.5
     per_customer = (deviation.groupBy("customer_id")
                     .agg(F.percentile_approx("amount", 0.5, 1_000).alias("cust_median"),
                          F.count("amount").alias("cust_orders")))
-    mad = (deviation.join(per_customer, "customer_id")
-           .groupBy("customer_id")
-           .agg(F.percentile_approx(F.abs(F.col("amount") - F.col("cust_median")), 0.5, 1_000)
-                .alias("cust_mad")))
+    apart = (deviation.join(per_customer, "customer_id")
+             .withColumn("apart", F.abs(F.col("amount") - F.col("cust_median"))))
+    mad = apart.groupBy("customer_id").agg(F.percentile_approx("apart", 0.5, 1_000).alias("cust_mad"))
+    overall = apart.where("cust_orders > 1").agg(F.percentile_approx("apart", 0.5, 10_000)).first()[0] or 0.0
     scored = base.join(per_customer, "customer_id", "left").join(mad, "customer_id", "left")
-    z = F.when(F.col("cust_orders") >= 5, F.abs(F.col("amount") - F.col("cust_median"))
-               / F.greatest(F.col("cust_mad") * 1.4826, F.lit(0.01)))
+    spread = ((F.col("cust_orders") * F.col("cust_mad") + SPREAD_ORDERS * overall)
+              / (F.col("cust_orders") + SPREAD_ORDERS))
+    z = F.abs(F.col("amount") - F.col("cust_median")) / F.greatest(spread * 1.4826, F.lit(0.01))
     score = F.greatest(F.coalesce("line_z", F.lit(0.0)), F.coalesce(z, F.lit(0.0)))
     score = F.when(F.col("amount").isNull(), F.lit(float("inf"))).otherwise(score)
     return scored.select("order_id", "customer_id", "total_amount", "lines_amount",

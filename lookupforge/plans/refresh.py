@@ -170,12 +170,13 @@ def serve(spark: SparkSession, division: Division, ctx: RunContext, paths: Paths
         _step(report, "published", hook)
     live = store.live()
     report.version = live.version
-    report.served_rows = live.row_count
+    report.served_rows = store.read_version(live.version).count()  # as readers see it now
     rec = q.reconcile_report(spark, report.built_rows, report.served_rows,
                              division.tolerance).first()
     report.reconcile_status = rec["status"]
     _step(report, "reconciled", hook)
-    report.status = "published"
+    # A run that was rolled back isn't published again; a new run id is needed for that.
+    report.status = "published" if live.version == done.version else "rolled_back"
     return report
 
 

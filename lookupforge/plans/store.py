@@ -3,7 +3,7 @@
 A table lives under ``root``::
 
     root/versions/<run_id>/<attempt>/part-*.parquet   one folder per staged attempt
-    root/_log/<seq>.<action>.<run_id>.json            one entry per commit
+    root/_log/<seq>.json   one entry per commit; a number can be taken only once
 
 Staging writes a new attempt folder and never touches live data. A commit
 adds one small log entry (temporary file renamed into place) naming the live
@@ -133,8 +133,7 @@ class VersionStore:
                         datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
                         tuple(retained))
         body = json.dumps({**asdict(commit), "retained": list(retained)})
-        fsio.write_new(self.spark, f"{self.root}/_log/{seq:012d}.{action}.{_safe(run_id)}.json",
-                       body)
+        fsio.write_new(self.spark, f"{self.root}/_log/{seq:012d}.json", body)
         return commit
 
     def publish(self, version: str, run_id: str, as_of: str | None = None,

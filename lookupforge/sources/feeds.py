@@ -63,8 +63,30 @@ def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+class FeedDriftError(ValueError):
+    """A delivered feed lacks a declared column or has it with another type."""
+
+
+def feed_drift(spark: SparkSession, root: str, name: str) -> list[tuple[str, str, str | None]]:
+    """``(column, declared type, delivered type or None)`` where the file's own schema departs.
+
+    Only file footers are read. Columns that aren't declared do no harm.
+    """
+    delivered = {field.name: field.dataType for field in spark.read.parquet(feed_path(root, name)).schema}
+    return [(field.name, type_name(field.dataType),
+             type_name(delivered[field.name]) if field.name in delivered else None)
+            for field in FEED_SCHEMAS[name] if delivered.get(field.name) != field.dataType]
+
+
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one feed from ``root/<name>.parquet`` with its declared schema."""
+    """Read one feed from ``root/<name>.parquet`` with its declared schema.
+
+    Raises ``FeedDriftError`` if the file doesn't have it: read with a schema
+    imposed, a lost column would silently be NULL on every row.
+    """
+    if drift := feed_drift(spark, root, name):
+        detail = "; ".join(f"{column} is {actual or 'missing'}, not {declared}" for column, declared, actual in drift)
+        raise FeedDriftError(f"{name}: {detail}")
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(root, name))
 
 
