@@ -20,7 +20,6 @@ Assumes one writer per table at a time, as a scheduler provides.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -47,11 +46,6 @@ class Commit:
     retained: tuple[str, ...]
 
 
-def _safe(run_id: str) -> str:
-    """A run id as it appears in an entry name."""
-    return re.sub(r"[^A-Za-z0-9_-]", "_", run_id)
-
-
 class VersionStore:
     """Publish, read, roll back and retain versions of one table."""
 
@@ -104,10 +98,9 @@ class VersionStore:
         return [by_version[v] for v in live.retained]
 
     def published_run(self, run_id: str) -> Commit | None:
-        """The commit that published ``run_id``, found from entry names alone."""
-        suffix = f".publish.{_safe(run_id)}.json"
-        match = [n for n in self._entries() if n.endswith(suffix)]
-        return self._load(match[0]) if match else None
+        """The commit that published ``run_id``; the newest entries are read first."""
+        newest_first = map(self._load, reversed(self._entries()))
+        return next((c for c in newest_first if c.action == "publish" and c.run_id == run_id), None)
 
     # -- writing -------------------------------------------------------------
     def stage(self, df: DataFrame, run_id: str, max_records_per_file: int | None = None,
