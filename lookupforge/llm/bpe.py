@@ -6,6 +6,7 @@ others exactly, once a worker.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,14 +24,7 @@ from lookupforge.llm.shared_files import locate, new_folder
 @lru_cache(maxsize=2)
 def _piece_ids(definition: str, lexicon_file: str) -> PieceCache:
     """A worker's ids by piece, as bytes that can be joined."""
-    lexicon, encode = Lexicon(SparkFiles.get(lexicon_file)), tokenizer(definition).encode
-
-    def ids(piece: str) -> bytes:
-        known = lexicon.get(piece)
-        return np.array(encode(piece, add_special_tokens=False).ids if known is None else known,
-                        dtype="<i4").tobytes()
-
-    return PieceCache(ids)
+    return PieceCache(definition, lambda ids: array("i", ids).tobytes(), Lexicon(SparkFiles.get(lexicon_file)).get)
 
 
 def _share_lexicon(documents: DataFrame, definition: str) -> str:
@@ -61,7 +55,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids, pieces = _piece_ids(shared.value, lexicon_file).__getitem__, splitter(shared.value)
         for texts in batches:
-            yield pd.Series([np.frombuffer(b"".join(map(ids, pieces(text or ""))), dtype="<i4")
+            yield pd.Series([np.frombuffer(b"".join(map(ids, pieces(text or ""))), dtype="i4")
                              for text in texts], dtype=object)
 
     return documents.withColumn("ids", encode("text"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import lru_cache, reduce
+from operator import add
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,23 @@ from tokenizers import Tokenizer
 PIECE_STARTS = r"(?= \S)"
 _PIECE_STARTS = re.compile(PIECE_STARTS)
 _WHOLE = re.compile(r"(?!)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Where the tokenizer always splits within a piece: after a word, and after a single line end.
+_WORD_EDGES = re.compile(rf"(?<=[{_LETTERS}])(?=[\x00-@\[-`{{-\x7f])|(?<=\S\n)(?=\S)")
+_WORD = re.compile(rf" ?[{_LETTERS}]+")
+
+
+def _byte_characters() -> dict[int, str]:
+    """The characters that byte-level vocabularies write for bytes.
+
+    Visible ones stand for themselves, the others for characters from 256 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (byte for byte in range(256) if byte not in visible)
+    return {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
+_BYTE_CHARACTERS = _byte_characters()
 
 
 def read_tokenizer(path: str) -> str:
@@ -39,29 +57,55 @@ def tokenizer(definition: str) -> Tokenizer:
 
 
 @lru_cache(maxsize=4)
-def splitter(definition: str) -> Callable[[str], list[str]]:
-    """Splits a text where its tokens may be joined; not at all for other tokenizers."""
+def _splits(definition: str) -> bool:
+    """Whether a tokenizer splits texts in the way that this module relies on."""
     parts = json.loads(definition)
     step = parts.get("pre_tokenizer") or {}
-    splits = (parts.get("normalizer") is None and step.get("type") == "ByteLevel"
-              and not step.get("add_prefix_space") and step.get("use_regex", True)
-              and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
-                          for token in parts.get("added_tokens", ())))
-    return (_PIECE_STARTS if splits else _WHOLE).split
+    return (parts.get("normalizer") is None and step.get("type") == "ByteLevel"
+            and not step.get("add_prefix_space") and step.get("use_regex", True)
+            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+                        for token in parts.get("added_tokens", ())))
+
+
+def splitter(definition: str) -> Callable[[str], list[str]]:
+    """Splits a text where its tokens may be joined; not at all for other tokenizers."""
+    return (_PIECE_STARTS if _splits(definition) else _WHOLE).split
 
 
 class PieceCache(dict):
-    """What ``value`` makes of each piece, worked out when first asked for.
+    """What ``value`` makes of each piece's token ids, worked out when first asked for.
 
-    Bounded: it starts anew when full, and long pieces aren't kept.
+    A piece of several words is put together from its parts, so ``value`` must
+    give things that can be added, such as lengths or bytes. ``known`` may have
+    the ids of some pieces. Bounded: the cache starts anew when full, and long
+    pieces aren't kept.
     """
 
-    def __init__(self, value: Callable[[str], Any], most: int = 500_000, longest: int = 64):
+    def __init__(self, definition: str, value: Callable[[Sequence[int]], Any],
+                 known: Callable[[str], Sequence[int] | None] = lambda piece: None,
+                 most: int = 1_000_000, longest: int = 64):
         super().__init__()
-        self._value, self._most, self._longest = value, most, longest
+        self._encode, self._merge = tokenizer(definition).encode, tokenizer(definition).model.tokenize
+        self._value, self._known, self._most, self._longest = value, known, most, longest
+        self._splits = _splits(definition)
+        self._added = [token.content for token in tokenizer(definition).get_added_tokens_decoder().values()]
+
+    def _new(self, piece: str) -> Any:
+        if self._splits and not any(added in piece for added in self._added):
+            if _WORD.fullmatch(piece):
+                ids = self._known(piece)
+                if ids is None:  # a single word needs no more than merging
+                    characters = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                    ids = [token.id for token in self._merge(characters)]
+                return self._value(ids)
+            parts = _WORD_EDGES.split(piece)
+            if len(parts) > 1:
+                return reduce(add, map(self.__getitem__, parts))
+        ids = self._known(piece)
+        return self._value(self._encode(piece, add_special_tokens=False).ids if ids is None else ids)
 
     def __missing__(self, piece: str) -> Any:
-        value = self._value(piece)
+        value = self._new(piece)
         if len(piece) <= self._longest:
             if len(self) >= self._most:
                 self.clear()

@@ -14,14 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookupforge.llm.pieces import PieceCache, frequent_pieces, read_tokenizer, splitter, tokenizer
+from lookupforge.llm.pieces import PieceCache, frequent_pieces, read_tokenizer, splitter
 
 
 @lru_cache(maxsize=2)
 def _token_counts(definition: str) -> PieceCache:
     """A process's cache of token counts by piece, kept from task to task."""
-    encode = tokenizer(definition).encode
-    return PieceCache(lambda piece: len(encode(piece, add_special_tokens=False).ids))
+    return PieceCache(definition, len)
 
 
 class Lengths(dict):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -98,9 +99,7 @@ class TokenFile:
 @lru_cache(maxsize=2)
 def _piece_tokens(definition: str, width: int) -> PieceCache:
     """A worker's token ids by piece, as they stand in the file."""
-    encode = tokenizer(definition).encode
-    return PieceCache(lambda piece: np.array(encode(piece, add_special_tokens=False).ids,
-                                             dtype=f"<u{width}").tobytes())
+    return PieceCache(definition, lambda ids: array({2: "H", 4: "I"}[width], ids).tobytes())
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
