@@ -9,7 +9,8 @@ import os
 import re
 import struct
 import zlib
-from itertools import combinations
+from array import array
+from itertools import combinations, product
 
 import pytest
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from lookupforge.llm import (bpe, contamination, license_scan, main_text, near_duplicates, personal_data, quality,
                              token_counts, token_files, url_filter)
 from lookupforge.llm.lexicon import Lexicon, compile_lexicon
-from lookupforge.llm.pieces import splitter
+from lookupforge.llm.pieces import PieceCache, splitter
 
 LONG = " ".join(f"word{i % 977} and more" for i in range(20_000))
 EDITED = " ".join(f"token{i}" for i in range(200))
@@ -78,6 +79,18 @@ def test_pieces_give_the_tokens_of_the_whole_text(tokenizer_file):
     assert splitter(json.dumps({"normalizer": {"type": "Lowercase"}}))("a b") == ["a b"]
 
 
+def test_pieces_put_together_from_parts_equal_whole_ones(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    whole = Tokenizer.from_str(definition)
+    tokens, split = PieceCache(definition, lambda ids: array("i", ids).tobytes()), splitter(definition)
+    parts = ["a", "Été", "ß", "ª", "×", "'s", "n't", " ", "  ", "\n", "\n\n", "\r\n", "\u00a0", "1", "½", ".", "$$", "[",
+             "日本", "и", "\u0301", "😀", "<|endoftext|>", "<|", " the"]
+    for text in map("".join, product(parts, repeat=3)):
+        assert b"".join(map(tokens.__getitem__, split(text))) == array(
+            "i", whole.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 def test_lexicon_finds_its_words_and_no_others(tmp_path):
     words = {"stop": [1], "stops": [2, 3], "top": [4], "tops": [], "été": [5, 6, 7]}
     (tmp_path / "lexicon").write_bytes(compile_lexicon(words))
