@@ -67,9 +67,8 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decode_batch = tokenizer(shared.value).decode_batch
-        for rows in batches:
-            texts = decode_batch([ids.tolist() for ids in rows], skip_special_tokens=False)
-            yield pd.Series(texts, dtype=object)
+        decode = tokenizer(shared.value).decode
+        for rows in batches:  # one row's ids at a time: as Python numbers they take many times their size
+            yield pd.Series([decode(ids.tolist(), skip_special_tokens=False) for ids in rows], dtype=object)
 
     return encoded.withColumn("text", decode("ids"))
