@@ -1,13 +1,13 @@
 """Benchmark items inside training texts, also where they were edited.
 
-Runs of three words that the corpus rarely holds lead from a text to the items
-that may stand in it. Around each such seed, a Smith-Waterman alignment of the
-item with the passage scores how much of it is there.
+Each run of three words that a text shares with an item is a seed: the item may
+stand there. Around the seeds, a Smith-Waterman alignment of the item with the
+passage scores how much of it is there.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +30,7 @@ def _seeds(words: list[bytes]) -> Iterator[Seed]:
 
 
 def aligned(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
-    """The best local alignment's score, 1 for a full copy, and the word it ends before."""
+    """The best local alignment's score, 1 for a full copy, and the word it ends before; the last of equal ones."""
     steps = np.arange(len(passage) + 1) * -GAP
     above, best, end = np.zeros(len(passage) + 1, dtype=np.int64), 0, 0
     for word in item:
@@ -38,22 +38,21 @@ def aligned(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
         row[1:] = np.maximum(row[1:], above[:-1] + np.where(passage == word, MATCH, OTHER_WORD))
         above = np.maximum.accumulate(row + steps) - steps  # gaps in the item
         if above.max() > best:
-            best, end = int(above.max()), int(above.argmax())
+            best = int(above.max())
+            end = int(np.flatnonzero(above == best)[-1])
     return best / (MATCH * len(item)), end
 
 
 class ItemIndex:
-    """Benchmark items by their rarest seeds."""
+    """Benchmark items by all their seeds; edits can leave any of them as the only ones intact."""
 
-    def __init__(self, items: list[tuple[int, list[bytes]]], frequency: dict[Seed, int]):
+    def __init__(self, items: list[tuple[int, list[bytes]]]):
         self.numbers: dict[bytes, int] = defaultdict(lambda: len(self.numbers) + 1)
         self.items = [(item_id, np.array([self.numbers[word] for word in words])) for item_id, words in items]
         self.numbers.default_factory = None
         self.places: dict[Seed, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, words) in enumerate(items):
-            seeds = sorted(enumerate(_seeds(words)), key=lambda seed: frequency.get(seed[1], 0))
-            # The rarer half, whatever its frequency: an item that many texts copy has no rare seeds.
-            for place, seed in seeds[:max(12, len(seeds) // 2)]:
+            for place, seed in enumerate(_seeds(words)):
                 self.places[seed].append((number, place))
         self.places.default_factory = None
 
@@ -67,36 +66,24 @@ class ItemIndex:
         result = []
         for number, starts in begins.items():
             item_id, item = self.items[number]
-            best, free = (0.0, 0), -len(words)
+            best, free = (0.0, 0), min(starts)
+            step = len(item) // 2
+            reach = int(2 * len(item) * (1 - least))  # more words put in between lower the score below least
             for start in sorted(starts):
                 if start < free:  # within the passage that was just aligned
                     continue
-                margin = len(item) // 2
-                first = max(0, start - margin)
-                passage = words[first:start + len(item) + 2 * margin]
-                score, end = aligned(item, np.array([self.numbers.get(word, 0) for word in passage]))
-                best, free = max(best, (score, first + end)), start + margin
+                free = start + step
+                first = max(0, start - reach)
+                passage = np.array([self.numbers.get(word, 0) for word in words[first:free + len(item) + reach]])
+                if np.isin(item, passage).mean() < least:  # no alignment scores more than the share of known words
+                    continue
+                score, end = aligned(item, passage)
+                best = max(best, (score, first + end))
             if best[0] >= least:
                 result.append((item_id, *best))
         return result
 
 
-def _seed_frequency(documents: DataFrame, seeds: frozenset[Seed]) -> dict[Seed, int]:
-    """How often all documents hold each seed; tasks count first, so little is shuffled."""
-    shared = documents.sparkSession.sparkContext.broadcast(seeds)
-
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: Counter[Seed] = Counter()
-        for batch in batches:
-            for text in batch["text"].dropna():
-                total.update(filter(shared.value.__contains__, _seeds(lower_plain_words(text))))
-        yield pd.DataFrame([(b" ".join(seed), n) for seed, n in total.items()], columns=["seed", "n"])
-
-    rows = (documents.select("text").mapInPandas(counts, "seed binary, n long")
-            .groupBy("seed").agg(F.sum("n").alias("n")).collect())
-    return {tuple(bytes(row.seed).split(b" ")): row.n for row in rows}
-
-
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:
     """The benchmark's items in parts of bounded size; those under three words have no seed."""
     block, size = [], 0
@@ -113,10 +100,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:
 
 
 def _items_in_text(shared: Broadcast, least: float) -> Column:
-    """The column of benchmark items in ``text``; ``shared`` holds items and seed frequencies."""
+    """The column of benchmark items in ``text``; ``shared`` holds the items."""
     @F.pandas_udf("array<struct<item_id: long, score: double, end_word: long>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = ItemIndex(*shared.value)
+        index = ItemIndex(shared.value)
         for texts in batches:
             yield pd.Series([[{"item_id": item, "score": score, "end_word": end}
                               for item, score, end in index.matches(text, least)] for text in texts], dtype=object)
@@ -127,8 +114,7 @@ def _items_in_text(shared: Broadcast, least: float) -> Column:
 def _found_items(documents: DataFrame, benchmark: DataFrame, least: float) -> Iterator[Column]:
     """For each part of the benchmark, the column of its items in ``text``."""
     for items in _blocks(benchmark):
-        frequency = _seed_frequency(documents, frozenset(seed for _, words in items for seed in _seeds(words)))
-        yield _items_in_text(documents.sparkSession.sparkContext.broadcast((items, frequency)), least)
+        yield _items_in_text(documents.sparkSession.sparkContext.broadcast(items), least)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
@@ -136,8 +122,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least: float
 
     ``score`` is 1 for a full copy; edits and missing parts lower it. ``end_word``
     is the number of words up to the passage's end. NULL and empty texts hold no
-    item, and items under three words aren't searched for. Repeated documents
-    are reported each, repeated items once.
+    item, and items under three words aren't searched for, nor are copies without
+    three words of the item in a row. Repeated documents are reported each,
+    repeated items once.
     """
     found = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, end_word long")
     for items in _found_items(documents, benchmark, least):

@@ -208,6 +208,15 @@ def test_benchmark_items_are_found_when_edited(spark):
     assert sorted(row.doc_id for row in contamination.drop_contaminated(texts, items).collect()) == [3, 4]
 
 
+def test_benchmark_items_are_found_where_only_an_edited_copy_exists(spark):
+    words = [f"word{i}" for i in range(40)]
+    edited = [f"new{i}" if i % 5 == 4 else word for i, word in enumerate(words)]
+    texts = spark.createDataFrame([(1, " ".join(edited))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = contamination.find_contamination(texts, items).collect()
+    assert [(row.doc_id, row.item_id, row.score, row.end_word) for row in found] == [(1, 7, (2 * 32 - 7) / 80, 39)]
+
+
 def test_url_rules_and_reputation(spark):
     urls = {1: "https://Shop.example.com/en/1?x", 2: "http://www.example.com/en/", 3: "http://a.net/es/#t", 4: None,
             5: "no scheme", 6: "http://spam.org/a", 7: "http://good.org/b://c", 8: "http://x.com"}
