@@ -3,7 +3,8 @@
 Markup is stripped into lines, one for each block element. What elements mark
 as menus, notices, adverts, comments and the like becomes lines of length zero.
 Text lengths are then summed over a sliding window of lines: the main text
-begins where the sums surge and ends where they dive to zero.
+begins where the sums surge and ends where they dive to zero. ``article`` and
+``main`` elements only help to place the edges of what was found so.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ BLOCKS = frozenset(
     "p pre section summary table tbody tfoot thead tr ul".split())
 #: Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CONTENT = frozenset("article main".split())
 NOT_CONTENT = frozenset(
     "aside audio button canvas dialog footer form iframe menu nav noscript object script select style "
     "svg template textarea title video".split())
@@ -35,6 +35,9 @@ NOT_CONTENT_NAMES = frozenset(
     "cookie cookies discussion disqus footer login masthead menu modal nav navbar navigation newsletter "
     "notice notices popup promo promoted related replies reply recommended responses share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split())
+#: States of a place in a page besides None and the number of the article it is in.
+OTHER_TEXT, IN_FORM = 0, -1
+WINDOW, SURGE = 3, 0.1
 _NAME_PARTS = re.compile(r"[a-z]+")
 
 
@@ -52,15 +55,16 @@ def marks_other_text(tag: str, attributes: dict[str, str | None]) -> bool:
 
 
 class PageLines(HTMLParser):
-    """Lines of a page: ``(text, inside article or main)``; other text gives empty lines."""
+    """Lines of a page: ``(text, number of its article or main)``, 0 outside; other text gives empty lines."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, int]] = []
         self._pieces: list[str] = []
-        self._open: list[tuple[str, bool | None]] = []
+        self._open: list[tuple[str, int | None]] = []
         self._count: Counter[str] = Counter()
-        self._state: bool | None = None  # True: in article or main; False: other text
+        self._state: int | None = None
+        self._articles = 0
         self.feed(html)
         self.close()
         self._end_line()
@@ -70,16 +74,19 @@ class PageLines(HTMLParser):
             text = " ".join("".join(self._pieces).split())
             self._pieces.clear()
             if text:
-                self.lines.append(("", False) if self._state is False else (text, bool(self._state)))
+                self.lines.append(("", 0) if self._state in (OTHER_TEXT, IN_FORM) else (text, self._state or 0))
 
     def handle_starttag(self, tag, attrs):
         attributes = dict(attrs)
         state = self._state
-        if marks_other_text(tag, attributes) or tag == "header" and state is not True:
-            state = False
-        elif tag in CONTENT:
-            state = True
-        if tag in BLOCKS or state is not self._state:
+        in_article = state is not None and state > 0
+        if marks_other_text(tag, attributes) or tag == "header" and not in_article:
+            # Some sites wrap the whole page in a form, so an article in one still counts.
+            state = IN_FORM if tag == "form" and state != OTHER_TEXT else OTHER_TEXT
+        elif tag == "main" and not in_article or tag == "article" and state in (None, IN_FORM):
+            self._articles += 1
+            state = self._articles
+        if tag in BLOCKS or state != self._state:
             self._end_line()
         elif tag in ("br", "td", "th"):
             self._pieces.append(" ")
@@ -101,7 +108,7 @@ class PageLines(HTMLParser):
         while True:
             name, before = self._open.pop()
             self._count[name] -= 1
-            if before is not self._state:
+            if before != self._state:
                 self._end_line()
                 self._state = before
             if name == tag:
@@ -111,31 +118,51 @@ class PageLines(HTMLParser):
         self._pieces.append(data)
 
 
-def between_surge_and_dive(lengths: list[int], window: int = 3, surge: float = 0.1) -> list[bool]:
-    """Which lines to keep: those of stretches whose window sums rise high enough.
+def window_sums(lengths: list[int]) -> list[int]:
+    return [sum(lengths[i:i + WINDOW]) for i in range(len(lengths))]
 
-    A stretch ends where a whole window of lines is empty. It counts as main
-    text if its highest window sum reaches ``surge`` times that of the page.
+
+def between_surge_and_dive(lengths: list[int], least: float) -> list[tuple[int, int]]:
+    """The stretches of lines whose highest window sum reaches ``least``.
+
+    A stretch ends where a whole window of lines is empty.
     """
-    sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    least = surge * max(sums, default=0)
-    keep, start = [False] * len(lengths), 0
+    sums, found, start = window_sums(lengths), [], 0
     for i in range(len(lengths) + 1):
         if i == len(lengths) or sums[i] == 0:
-            if max(sums[start:i], default=0) >= max(least, 1):
-                keep[start:i] = [True] * (i - start)
+            if max(sums[start:i], default=0) >= least:
+                found.append((start, i))
             start = i + 1
-    return keep
+    return found
+
+
+def within_articles(stretch: tuple[int, int], lengths: list[int], articles: list[int],
+                    least: float) -> tuple[int, int]:
+    """The stretch with its edges at those of its articles, if they hold most of its text.
+
+    Lines before or after them stay if they surge by themselves.
+    """
+    start, end = stretch
+    inside = [i for i in range(start, end) if articles[i]]
+    if 2 * sum(lengths[i] for i in inside) > sum(lengths[start:end]):
+        first, last = inside[0], inside[-1] + 1
+        if max(window_sums(lengths[start:first]), default=0) < least:
+            start = first
+        if max(window_sums(lengths[last:end]), default=0) < least:
+            end = last
+    return start, end
 
 
 def main_text(html: str | None) -> str:
     """The page's own text, one line for each block; empty if it has none."""
     lines = PageLines(html or "").lines
-    marked = any(inside for _, inside in lines)
-    texts = [text if inside or not marked else "" for text, inside in lines]
-    # An article says where it begins and ends, so even its shortest stretch counts.
-    keep = between_surge_and_dive(list(map(len, texts)), surge=0.0 if marked else 0.1)
-    return "\n".join(text for text, kept in zip(texts, keep) if kept and text)
+    lengths, articles = [len(text) for text, _ in lines], [article for _, article in lines]
+    least = max(SURGE * max(window_sums(lengths), default=0), 1)
+    kept = {i for stretch in between_surge_and_dive(lengths, least)
+            for i in range(*within_articles(stretch, lengths, articles, least))}
+    # Of an article that holds main text, even the shortest stretch belongs to it.
+    whole = {articles[i] for i in kept} - {0}
+    return "\n".join(text for i, (text, article) in enumerate(lines) if text and (i in kept or article in whole))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -240,6 +240,16 @@ def test_main_text_without_an_article_element():
     assert main_text.main_text(None) == main_text.main_text("<script>var t='</p>'</script>") == ""
 
 
+def test_an_article_element_alone_does_not_decide():
+    text = "\n".join(f"Paragraph {i} of the story, long enough to be one." for i in range(6))
+    story = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    gap = "<div class=ad>a</div><div class=ad>b</div><div class=ad>c</div>"
+    assert main_text.main_text(f"<div>{story}</div>{gap}<article>Next</article>") == text
+    comments = "<section class=comments><article><p>I liked this story a lot, thank you</p></article></section>"
+    assert main_text.main_text(f"<p>By Ada</p><article>{story}{comments}{gap}<p>End</p></article>") == f"{text}\nEnd"
+    assert main_text.main_text(f"<form><p>Menu</p><article>{story}</article></form>") == text
+
+
 def test_license_templates_are_found_exactly(documents, spark):
     index = license_scan.TemplateIndex(license_scan.TEMPLATES, {}, 0.8)
     for label, notice in license_scan.TEMPLATES.items():
