@@ -14,7 +14,6 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -101,21 +100,24 @@ _BRACKETED_AT = re.compile(
 _SPOKEN_AT = re.compile(
     rf"\s{{1,3}}(?:at|@)\s{{1,3}}(?={_LABEL}(?:{_DOT}{_LABEL}){{0,4}}{_DOT}"
     rf"(?:{'|'.join(COMMON_ENDINGS.split())})(?!\w))", re.I)
+#: The sign itself is no word of a sentence, so any last label of letters will do.
+_SPACED_AT = re.compile(rf"\s{{1,3}}@\s{{1,3}}(?={_LABEL}(?:(?:\.|{_DOT}){_LABEL}){{0,4}}\.[A-Za-z]{{2,63}}(?!\w))", re.I)
 _DOTTED_DOMAIN = re.compile(rf"{_LABEL}(?:(?:\.|{_DOT}){_LABEL})+", re.I)
 _DOTTED_NAME = re.compile(rf"[A-Za-z0-9._%+-]+(?:{_DOT}[A-Za-z0-9._%+-]+){{0,3}}\Z", re.I)
 _DOT_SIGN = re.compile(_DOT, re.I)
 
 # Cheap tests that let most texts skip the patterns above.
 _BRACKETED_SIGN = re.compile(r"[(\[{<]\s?(?:at|dot|@|\.)", re.I)
-_WORD_CODES = ({word: 2 for word in (*DIGIT_WORDS, "dot", "plus")}
-               | {str(number): 1 for number in range(1000)})
+_SIGN_APART = re.compile(r"@\s")
+_WORD = re.compile(r"\w+")
+_WORD_CODES = {word: 2 for word in (*DIGIT_WORDS, "dot", "plus")}
 _NEAR_SPELLED_DIGIT = re.compile(b"\2[\1\2]|\1\2")
 
 
 def _may_spell_digits(text: str) -> bool:
-    """Whether a spelled digit stands beside another digit; any run of four has such a pair."""
-    words = text.lower().replace("-", " ").split()
-    return bool(_NEAR_SPELLED_DIGIT.search(bytes(map(_WORD_CODES.get, words, repeat(0)))))
+    """Whether a spelled digit stands beside a number or another one, whatever signs are around them."""
+    words = _WORD.findall(text.lower())
+    return bool(_NEAR_SPELLED_DIGIT.search(bytes([_WORD_CODES.get(word) or word.isdigit() for word in words])))
 
 
 def drop_invisible(text: str) -> Iterator[Edit]:
@@ -142,7 +144,7 @@ def write_digits(text: str) -> Iterator[Edit]:
 def write_signs(text: str) -> Iterator[Edit]:
     """``@`` and ``.`` where an address is written out, as in "ada (at) host dot org"."""
     free = 0
-    marks = sorted({m.span() for p in (_BRACKETED_AT, _SPOKEN_AT) for m in p.finditer(text)})
+    marks = sorted({m.span() for p in (_BRACKETED_AT, _SPOKEN_AT, _SPACED_AT) for m in p.finditer(text)})
     for start, end in marks:
         window = max(free, start - 100)  # a name has 64 characters at most
         name = _DOTTED_NAME.search(text, window, start)
@@ -155,6 +157,14 @@ def write_signs(text: str) -> Iterator[Edit]:
         free = domain.end()
 
 
+#: In their order, each with a test for texts that it may change.
+TRANSDUCERS: list[tuple[Callable[[str], Iterator[Edit]], Callable[[str], object]]] = [
+    (drop_invisible, lambda text: not text.isascii()),
+    (write_digits, lambda text: _BRACKETED_SIGN.search(text) or _may_spell_digits(text)),
+    (write_signs, lambda text: _BRACKETED_SIGN.search(text) or _SIGN_APART.search(text) or "dot" in text.lower()),
+]
+
+
 class Rewritten:
     """A text after edits, able to say which source characters a span stands for."""
 
@@ -190,13 +200,8 @@ def disguised(text: str, plain: list[Span]) -> dict[str, list[Span]]:
     if not text.isascii() and not _DISGUISED_CHARACTERS.isdisjoint(set(text)):
         rewritten = text.translate(PLAIN_CHARACTERS)
     steps = []
-    bracketed = _BRACKETED_SIGN.search(rewritten)
-    transducers = (
-        (drop_invisible, not text.isascii()),
-        (write_digits, bracketed or _may_spell_digits(rewritten)),
-        (write_signs, bracketed or "dot" in rewritten.lower()))
-    for transducer in (transducer for transducer, needed in transducers if needed):
-        if edits := list(transducer(rewritten)):
+    for transducer, needed in TRANSDUCERS:
+        if needed(rewritten) and (edits := list(transducer(rewritten))):
             steps.append(Rewritten(rewritten, edits))
             rewritten = steps[-1].text
     if rewritten == text:

@@ -186,6 +186,17 @@ def test_disguised_identifiers_map_back_to_the_source(text, hidden):
     assert found == [hidden]
 
 
+@pytest.mark.parametrize("text, masked", [
+    ("call +4930 one 2345 six now", "call [PHONE] now"),
+    ("card 5500 0000 0000 000 four.", "card [CARD]."),
+    ("card 4111 1111 1111 111 o\u200bne", "card [CARD]"),
+    ("mail ada @ host.example now", "mail [EMAIL] now"),
+    ("lunch @ 12.30, or look at host.example", "lunch @ 12.30, or look at host.example"),
+])
+def test_single_spelled_digits_and_spaced_signs(text, masked):
+    assert personal_data.masked(text) == masked
+
+
 def test_personal_data_leaves_clean_text_alone(documents):
     clean = "Look at the dot on the line at noon. One two three, go."
     assert personal_data.masked(clean) == clean
