@@ -40,11 +40,11 @@ def _written(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def _sketch(texts: pd.Series) -> pd.DataFrame:
+def _sketch(texts: pd.Series, size: int) -> pd.DataFrame:
     """A digest of the word sequence, the set's size, 2 x SIDE keys, and a byte of each minhash."""
     rows = []
     for text in texts:
-        shingles = shingle_set(text)
+        shingles = shingle_set(text, size)
         if not len(shingles):
             rows.append((None, 0, None, None))
             continue
@@ -114,7 +114,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
                 part[part == other] = part[i]
 
 
-def _verified_links(documents: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _verified_links(documents: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """``(a, b)``: links between the nodes of ``texts``, enough to join all that belong together."""
     keys = texts.select("node", F.explode(_table_keys(F.col("keys"))).alias("key"))
     shared = (keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key")))
@@ -143,17 +143,17 @@ def _verified_links(documents: DataFrame, texts: DataFrame, percent: int) -> Dat
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         nodes = group["node"].to_numpy()
-        links = spanning_links([shingle_set(text) for text in group["text"]], percent)
+        links = spanning_links([shingle_set(text, size) for text in group["text"]], percent)
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"])
 
     return blocks.join(found, "node").groupBy("leader", "i", "j").applyInPandas(compare, "a long, b long")
 
 
-def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
+def find_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 2) -> DataFrame:
     """Groups of documents that links of near-equal texts join.
 
-    Two texts are linked if their sets of 2-word shingles share ``percent`` % of
-    their union. Returns for each row ``doc_id, n_shingles, component_id`` (the
+    Two texts are linked if their sets of shingles of ``size`` words share
+    ``percent`` % of their union; longer shingles link fewer edited copies. Returns for each row ``doc_id, n_shingles, component_id`` (the
     smallest ``doc_id`` of its group), ``kept`` (whether it is that one),
     ``text_hash``, which tells rows with the same ``doc_id`` apart, and
     ``component``, a number of the group (NULL for texts without words).
@@ -161,14 +161,17 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     that share a ``doc_id`` are judged each by its own text; a row without one
     belongs to its group but is kept only if the whole group has none.
     """
-    sketch = F.pandas_udf(_sketch, _SKETCH)
+    @F.pandas_udf(_SKETCH)
+    def sketch(texts: pd.Series) -> pd.DataFrame:
+        return _sketch(texts, size)
+
     rows = _written(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s"))
                     .select("doc_id", "text_hash", "s.*"), "near-rows")
     texts = _written(rows.where(F.col("words").isNotNull()).groupBy("words")
                      .agg(F.min("doc_id").alias("smallest"), F.min(F.struct("doc_id", "text_hash")).alias("first"),
                           *(F.first(c).alias(c) for c in ("n_shingles", "keys", "signature")))
                      .withColumn("node", F.monotonically_increasing_id()), "near-distinct")
-    parts = connected_components(_verified_links(documents, texts, percent), "a", "b")
+    parts = connected_components(_verified_links(documents, texts, percent, size), "a", "b")
     joined = texts.select("words", "node", "smallest").join(parts, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
@@ -180,10 +183,10 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def keep_one_of_each(documents: DataFrame, percent: int = 80) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, percent: int = 80, size: int = 2) -> DataFrame:
     """The documents with one row left of each group of near-duplicates, all columns kept."""
     row = F.struct("doc_id", "text_hash")
-    kept = (find_near_duplicates(documents, percent).where("kept")
+    kept = (find_near_duplicates(documents, percent, size).where("kept")
             .groupBy("component", F.when(F.col("component").isNull(), row).alias("wordless"))
             .agg(F.min(row).alias("row")).select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")))
     return (documents.withColumn("_text_hash", F.xxhash64("text"))

@@ -151,6 +151,14 @@ def test_near_duplicates_equal_brute_force(spark, documents):
     assert {r.component_id for r in found if (r.doc_id or 0) >= 100} == {100}
 
 
+def test_longer_shingles_link_fewer_edited_copies(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"new{i}" if i % 20 == 10 else word for i, word in enumerate(words)]
+    texts = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_duplicates.keep_one_of_each(texts).count() == 1
+    assert near_duplicates.keep_one_of_each(texts, size=5).count() == 2
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = near_duplicates.keep_one_of_each(documents)
     assert kept.columns == documents.columns
