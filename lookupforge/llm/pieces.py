@@ -39,6 +39,12 @@ def _byte_characters() -> dict[int, str]:
 
 
 _BYTE_CHARACTERS = _byte_characters()
+_CHARACTER_BYTES = {ord(character): byte for byte, character in _BYTE_CHARACTERS.items()}
+
+
+def character_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return token.translate(_CHARACTER_BYTES).encode("latin-1")
 
 
 def read_tokenizer(path: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookupforge.llm import (bpe, contamination, license_scan, main_text, near_duplicates, personal_data, quality,
-                             token_counts, token_files, url_filter)
+                             token_alignment, token_counts, token_files, url_filter)
 
 #: Follows each document in token files.
 END_OF_DOCUMENT = 2
@@ -23,8 +23,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +84,11 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return license_scan.scan_licenses(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in each document."""
+    pieces = tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file(), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.score_alignments(aligned.withColumn("groups_sha256", digest).drop("groups"), pieces)
