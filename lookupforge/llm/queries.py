@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookupforge.llm import (bpe, contamination, license_scan, main_text, near_duplicates, personal_data, quality,
+from lookupforge.llm import (bpe, contamination, language, license_scan, main_text, near_duplicates, personal_data, quality,
                              token_alignment, token_counts, token_files, url_filter)
 
 #: Follows each document in token files.
@@ -92,3 +92,11 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     aligned = token_alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file(), pieces)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return token_alignment.score_alignments(aligned.withColumn("groups_sha256", digest).drop("groups"), pieces)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by its text, learnt from four fifths of the labelled documents."""
+    documents = table(spark, folder, "documents").withColumn(
+        "held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0)
+    model = language.fit_languages(documents.where(~F.col("held_out")), "lang")
+    return language.identify(documents.select("doc_id", "held_out", "text"), model).drop("text")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ class _Tokens:
 
     def __init__(self, ids: list[list[int]], sizes: np.ndarray):
         self.counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        self.ids = np.fromiter((i for text in ids for i in text), dtype=np.int64, count=int(self.counts.sum()))
+        self.ids = np.fromiter(chain.from_iterable(ids), dtype=np.int64, count=int(self.counts.sum()))
         self.ends = np.cumsum(sizes[self.ids])
         self.starts = self.ends - sizes[self.ids]
 
