@@ -20,7 +20,8 @@ from lookupforge.operators.history import (linked_clusters, merge_versions, vali
 from lookupforge.plans.backfill import order_lookups_by_run_date
 from lookupforge.plans.divisions import ORDER_DIVISION, ORDER_LOOKUP_COLUMNS, ORDER_LOOKUP_SQL
 from lookupforge.session import checkpointed, fresh_folder
-from lookupforge.sources.feeds import FEED_CHANGE_TIME, FEED_SCHEMAS, feed_drift, feed_path, read_feed, read_feeds
+from lookupforge.plans.ingest import ingest_raw
+from lookupforge.sources.feeds import FEED_CHANGE_TIME, FEED_SCHEMAS, delivered_feed, read_feed, read_feeds, schema_drift
 from lookupforge.spec import NIGHTLY
 
 KEY_COLUMNS = [("order_feed", "order_id"), ("order_feed", "customer_id"),
@@ -122,16 +123,16 @@ def schema_contract_check(spark: SparkSession, feed_dir: str) -> DataFrame:
     Reads file footers but no data rows. A column that the delivered feed lacks
     or has with another type is reported under the domain that reads the feed.
     """
-    feeds = {name: spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(feed_dir, name))
-             for name in ORDER_DIVISION.feeds}
+    delivered = {name: delivered_feed(spark, feed_dir, name) for name in ORDER_DIVISION.feeds}
+    feeds = {name: spark.createDataFrame([], FEED_SCHEMAS[name]) for name in delivered}
     domains = build_domains(ORDER_DIVISION, feeds, NIGHTLY)
     rows = []
     for domain in ORDER_DIVISION.domains:
         found = {row[1]: row for row in
                  q.schema_contract_rows(domain.name, domain.contract, domains[domain.name].schema)}
-        for column, declared, delivered in feed_drift(spark, feed_dir, domain.source):
-            status = "missing" if delivered is None else "type_mismatch"
-            found[column] = (domain.name, column, status, declared, delivered)
+        for column, declared, actual in schema_drift(delivered[domain.source].schema, domain.source):
+            status = "missing" if actual is None else "type_mismatch"
+            found[column] = (domain.name, column, status, declared, actual)
         rows += found.values()
     return spark.createDataFrame(rows, q.SCHEMA_REPORT)
 
@@ -243,7 +244,6 @@ def sample_lookup_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def raw_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the five feeds into raw tables and report rows per table."""
-    from lookupforge.sources.feeds import ingest_raw
     return ingest_raw(spark, feed_dir, fresh_folder(spark, "raw"), FEED_SCHEMAS)
 
 

@@ -24,8 +24,8 @@ from lookupforge.plans.serve import point_lookup as probe_one
 from lookupforge.plans.serve import secondary_lookup
 from lookupforge.plans.store import VersionStore
 from lookupforge.session import fresh_folder
-from lookupforge.sources.feeds import read_feed
-from lookupforge.spec import NIGHTLY, RunContext
+from lookupforge.sources.feeds import Delivery, read_feed
+from lookupforge.spec import NIGHTLY, RefreshRefused, RunContext
 
 
 def nightly_for(as_of: date) -> RunContext:
@@ -59,6 +59,28 @@ def atomic_publish(spark: SparkSession, feed_dir: str) -> DataFrame:
     return rf.live_lookup(spark, ORDER_DIVISION, root)
 
 
+NIGHT_REPORT = ("run_date date, status string, reason string, live_as_of date, live_rows bigint, "
+                "retained_versions bigint, oldest_as_of date")
+
+
+def nightly_refresh(spark: SparkSession, delivery: Delivery, root: str, as_of: date) -> DataFrame:
+    """One night's refresh of the order lookup; one row with its outcome and what is served after it.
+
+    A failed check gives ``refused`` and its ``reason``: ``missing_feed``,
+    ``schema_drift``, ``min_rows``, ``duplicate_keys`` or ``volume_drop``. Readers then
+    keep the last good version. Other errors are raised.
+    """
+    status, reason = "published", None
+    try:
+        _refresh(spark, delivery, root, as_of)
+    except RefreshRefused as refusal:
+        status, reason = "refused", refusal.reason
+    versions = VersionStore(spark, rf.Paths(root, ORDER_DIVISION).live).retained()
+    dates = [date.fromisoformat(version.as_of) for version in versions]
+    served = (dates[0], versions[0].row_count, len(versions), min(dates)) if versions else (None, 0, 0, None)
+    return spark.createDataFrame([(as_of, status, reason, *served)], NIGHT_REPORT)
+
+
 RETENTION_REPORT = StructType([StructField("version_rank", IntegerType()),
                                StructField("as_of", DateType()),
                                StructField("row_count", LongType())])
@@ -92,16 +114,8 @@ def parquet_export(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def key_clustered_layout(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Write order-keyed and customer-keyed copies; returns the order-keyed rows."""
-    root = fresh_folder(spark, "layout")
-    lookup = spark.read.parquet(
-        ex.export_parquet(build_lookup(ORDER_DIVISION,
-                                       division_feeds(spark, feed_dir, ORDER_DIVISION), NIGHTLY),
-                          root, "built"))
-    parts = ex.partitions_for(lookup.count(), rows_per_file=250_000)
-    ex.write_clustered(lookup, f"{root}/by_order", ["order_id"], parts)
-    ex.write_clustered(lookup, f"{root}/by_customer", ["customer_id", "order_id"], parts)
-    return spark.read.parquet(f"{root}/by_order")
+    """Publish the lookup with a copy by order and one by customer; returns the order-keyed rows."""
+    return published_live(spark, feed_dir)
 
 
 SNAPSHOT_REPORT = "run_date date, row_count bigint, distinct_keys bigint"
@@ -187,10 +201,12 @@ def point_lookup(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def secondary_key_lookup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """All live rows of the guest account, then of the smallest order's customer."""
-    live = published_live(spark, feed_dir)
-    first = live.orderBy("order_id").select("customer_id").first()
+    root = fresh_folder(spark, "refresh")
+    _refresh(spark, feed_dir, root)
+    first = rf.live_lookup(spark, ORDER_DIVISION, root).agg(F.min_by("customer_id", "order_id")).first()
+    live = rf.live_lookup(spark, ORDER_DIVISION, root, by="customer_id")
     out = secondary_lookup(live, "customer_id", "CUST-0000000000")
-    if first is not None and first[0] is not None and first[0] != "CUST-0000000000":
+    if first[0] is not None and first[0] != "CUST-0000000000":
         out = out.unionByName(secondary_lookup(live, "customer_id", first[0]))
     return out
 

@@ -26,13 +26,14 @@ def prune_to_scope(source: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def scope_keys(division: Division, feeds: Feeds, ctx: RunContext, driving: DataFrame,
-               domain: Domain) -> DataFrame:
+               domain: Domain, written: bool) -> DataFrame:
     """Keys of ``domain`` that the driving domain may reference.
 
-    Uses the division's cheap superset when declared, else the driving
-    domain itself. A superset prunes less but never changes the lookup.
+    Uses the driving domain if it is ``written``, so that nothing is built twice,
+    or else the division's cheap superset when declared. A superset prunes less but
+    never changes the lookup.
     """
-    if division.scope is not None:
+    if division.scope is not None and not written:
         keys = division.scope(feeds, ctx, domain.attach_on)
     else:
         keys = in_scope_keys(driving, domain.attach_on, domain.attach_on)
@@ -49,13 +50,14 @@ def build_domains(division: Division, feeds: Feeds, ctx: RunContext,
     history; the assembled lookup is identical. ``driving`` may pass an
     already materialized driving domain.
     """
+    written = driving is not None
     if driving is None:
         driving = division.driving.build(feeds, ctx)
     domains = {division.driving.name: driving}
     for domain in division.enrichments:
         inputs = feeds
         if scope_prune and domain.source:
-            keys = scope_keys(division, feeds, ctx, driving, domain)
+            keys = scope_keys(division, feeds, ctx, driving, domain, written)
             inputs = {**feeds, domain.source: prune_to_scope(feeds[domain.source], keys,
                                                              domain.key)}
         domains[domain.name] = domain.build(inputs, ctx)

@@ -14,20 +14,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType)
 
 from lookupforge.sources.feeds import type_name
-from lookupforge.spec import Division
+from lookupforge.spec import Division, RefreshRefused
 
 
-class PreflightError(RuntimeError):
+class PreflightError(RefreshRefused):
     """A domain's produced columns do not match its contract."""
 
+    reason = "schema_drift"
 
-class DataQualityError(RuntimeError):
+
+class DataQualityError(RefreshRefused):
     """The driving domain failed its gate."""
 
+    def __init__(self, message: str, reason: str):
+        super().__init__(message)
+        self.reason = reason
+
+
+class VolumeDropError(RefreshRefused):
+    """The candidate lost too many of the live version's rows."""
+
+    reason = "volume_drop"
 
-class DuplicateKeyError(RuntimeError):
+
+class DuplicateKeyError(RefreshRefused):
     """A staged table repeats a key."""
 
+    reason = "duplicate_keys"
+
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
     """One row: ``row_count`` and ``distinct_keys`` (non-NULL), in one pass."""
@@ -57,7 +71,7 @@ def enforce_gate(report: DataFrame) -> dict:
     row = report.first().asDict()
     if not row["passed"]:
         raise DataQualityError(f"driving domain failed its gate: {row['reason']} "
-                               f"(rows={row['row_count']}, distinct keys={row['distinct_keys']})")
+                               f"(rows={row['row_count']}, distinct keys={row['distinct_keys']})", row["reason"])
     return row
 
 
@@ -117,6 +131,13 @@ def volume_drop_report(spark: SparkSession, previous_rows: int, candidate_rows:
                     flagged=F.coalesce(ratio >= F.lit(threshold), F.lit(False)))
 
 
+def refuse_volume_drop(spark: SparkSession, previous_rows: int, candidate_rows: int, threshold: float) -> None:
+    """Raise ``VolumeDropError`` when a candidate lost ``threshold`` or more of the live rows."""
+    row = volume_drop_report(spark, previous_rows, candidate_rows, threshold).first()
+    if row.flagged:
+        raise VolumeDropError(f"{candidate_rows} rows after {previous_rows} in the live version")
+
+
 def unpivot_one_row(df: DataFrame, ids: Sequence[str], name: str, value: str) -> DataFrame:
     return df.unpivot(list(ids), [c for c in df.columns if c not in ids], name, value)
 

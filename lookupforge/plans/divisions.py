@@ -46,7 +46,7 @@ ORDER_DIVISION = Division(
     enrichments=(CUSTOMER_ATTRIBUTES, ORDER_ITEMS, SHIPMENT, CUSTOMER_SUPPORT),
     lookup_columns=ORDER_LOOKUP_COLUMNS, min_rows=10,
     feeds=("order_feed", "customer_feed", "order_lines", "shipment_scans", "support_tickets"),
-    scope=order_scope,
+    scope=order_scope, access=("customer_id",),
 )
 
 

@@ -40,26 +40,22 @@ def import_shards(spark: SparkSession, shard_paths: Sequence[str], staging_path:
                       F.count_distinct(key).alias("staged_keys"))
 
 
-def cluster_by(columns: Sequence[str], partitions: int):
-    """A layout: range-partition on ``columns`` and sort within each file.
+def key_layout(df: DataFrame, column: str, key: str, rows: int, rows_per_file: int = 1_000_000) -> DataFrame:
+    """``df`` laid out for reading by ``column``: files cover disjoint ranges and are sorted.
 
-    Files then cover disjoint, ordered ranges, so a key filter reads the few
-    row groups whose statistics can match. Ranging on several columns lets
-    one hot leading value (a guest account) spread over several files.
+    All rows of a value go to one file, NULL being a value like others. Only values
+    with more than ``rows_per_file`` rows, such as a shared guest account, fill several
+    neighbouring files, split by ``key``. ``rows`` is the number of rows in ``df``.
     """
-    def layout(df: DataFrame) -> DataFrame:
-        return (df.repartitionByRange(partitions, *[F.col(c).asc_nulls_first() for c in columns])
-                  .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in columns]))
-    return layout
-
-
-def partitions_for(rows: int, rows_per_file: int = 1_000_000) -> int:
-    return max(1, ceil(rows / rows_per_file))
-
-
-def write_clustered(df: DataFrame, path: str, columns: Sequence[str], partitions: int) -> str:
-    cluster_by(columns, partitions)(df).write.mode("overwrite").parquet(path)
-    return path
+    files = ceil(rows / rows_per_file) or 1
+    within, laid = F.lit(None).cast("string"), df
+    if files > 1 and column != key:
+        # At most one value in ``rows_per_file`` rows is large, so this side of the join stays small.
+        large = (df.groupBy(F.col(column).alias("_value")).count().where(F.col("count") > rows_per_file)
+                 .select("_value", F.lit(True).alias("_large")))
+        laid = df.join(F.broadcast(large), F.col(column).eqNullSafe(F.col("_value")), "left")
+        within = F.when(F.col("_large"), F.col(key))
+    return laid.repartitionByRange(files, F.col(column), within).select(df.columns).sortWithinPartitions(column, key)
 
 
 def write_dated_snapshot(df: DataFrame, root: str, run_date_col: str = "run_date") -> None:

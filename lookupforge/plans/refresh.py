@@ -9,8 +9,9 @@ separate invocations:
   assembles the lookup from the written domains (so the gate and the join
   see the same rows), writes it once as a staged, uncommitted version (the
   Parquet export) and records the built row count under the run id;
-* ``serve`` refuses duplicate keys in the staged version, commits it (once
-  per run id) and reconciles served rows with the recorded count.
+* ``serve`` refuses duplicate keys in the staged version and a large drop in rows
+  since the live one, commits it (once per run id) and reconciles served rows with
+  the recorded count.
 
 A failure anywhere before the commit leaves the live version untouched.
 """
@@ -29,6 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from lookupforge.operators import quality as q
 from lookupforge.operators.assemble import assemble, build_domains
 from lookupforge.plans import fsio
+from lookupforge.plans.export import key_layout
 from lookupforge.plans.store import VersionStore
 from lookupforge.spec import Division, Feeds, RunContext
 
@@ -57,6 +59,10 @@ class Paths:
     def domain(self, name: str) -> str:
         return f"{self.root}/domains/{name}"
 
+    @property
+    def lookup(self) -> str:
+        return f"{self.root}/lookup"
+
     def run(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
 
@@ -95,11 +101,11 @@ def preflight(spark: SparkSession, division: Division, feeds: Feeds,
 
 def build(spark: SparkSession, division: Division, feeds: Feeds, ctx: RunContext,
           paths: Paths, report: RefreshReport | None = None, hook: Hook | None = None,
-          max_rows_per_file: int | None = None, layout=None) -> RefreshReport:
+          rows_per_file: int = 1_000_000) -> RefreshReport:
     """Write domains, gate the driving domain, stage the lookup, record the run.
 
-    The lookup is written once, straight into the store as an uncommitted
-    version of this run; earlier uncommitted attempts of the run are dropped.
+    The assembled lookup is written once. From there, copies laid out for each of
+    the columns that readers look up by become an uncommitted version of this run.
     """
     report = report or RefreshReport(division.name, ctx.id)
     driving_path = paths.domain(division.driving.name)
@@ -124,8 +130,10 @@ def build(spark: SparkSession, division: Division, feeds: Feeds, ctx: RunContext
         _step(report, f"domain:{domain.name}", hook)
     store = VersionStore(spark, paths.live, backups=division.backups)
     store.discard_unpublished(ctx.id)
-    version = store.stage(assemble(division, written, ctx), ctx.id,
-                          max_records_per_file=max_rows_per_file, layout=layout)
+    assemble(division, written, ctx).write.mode("overwrite").parquet(paths.lookup)
+    lookup = spark.read.parquet(paths.lookup)
+    version = store.stage({column: key_layout(lookup, column, division.key, report.built_rows, rows_per_file)
+                           for column in (division.key, *division.access)}, ctx.id)
     report.version = version
     _step(report, "staged", hook)
     record = {"run_id": ctx.id, "built_rows": report.built_rows,
@@ -161,16 +169,19 @@ def serve(spark: SparkSession, division: Division, ctx: RunContext, paths: Paths
     done = store.published_run(ctx.id)
     if done is None:
         version = record["version"]
-        staged = store.read_version(version)
+        staged = store.read_version(version, division.key)
         counts = q.key_counts(staged, division.key).first()
         if not division.allow_duplicate_keys and counts["row_count"] != counts["distinct_keys"]:
             q.refuse_duplicates(staged, division.key)
+        live = store.live()
+        if division.max_drop is not None and live is not None:
+            q.refuse_volume_drop(spark, live.row_count, counts["row_count"], division.max_drop)
         _step(report, "checked", hook)
         done = store.publish(version, ctx.id, ctx.as_of.isoformat(), counts["row_count"])
         _step(report, "published", hook)
     live = store.live()
     report.version = live.version
-    report.served_rows = store.read_version(live.version).count()  # as readers see it now
+    report.served_rows = store.read_version(live.version, division.key).count()  # as readers see it now
     rec = q.reconcile_report(spark, report.built_rows, report.served_rows,
                              division.tolerance).first()
     report.reconcile_status = rec["status"]
@@ -196,8 +207,9 @@ def gated_refresh(spark: SparkSession, division: Division, feeds: Feeds, ctx: Ru
     return serve(spark, division, ctx, paths, report, hook)
 
 
-def live_lookup(spark: SparkSession, division: Division, root: str) -> DataFrame:
-    return VersionStore(spark, Paths(root, division).live).read_live()
+def live_lookup(spark: SparkSession, division: Division, root: str, by: str | None = None) -> DataFrame:
+    """The live lookup, from the copy laid out for reading by a column (the key unless named)."""
+    return VersionStore(spark, Paths(root, division).live).read_live(table=by or division.key)
 
 
 PHASE_REPORT = StructType([StructField("phase", StringType()), StructField("status", StringType()),
@@ -226,7 +238,7 @@ def refresh_divisions(spark: SparkSession, divisions: Mapping[str, Division], fe
         if store.live() is None:
             parts.append(spark.createDataFrame([(name, status, 0, 0)], DIVISION_REPORT))
             continue
-        counts = q.key_counts(store.read_live(), division.key)
+        counts = q.key_counts(store.read_live(table=division.key), division.key)
         parts.append(counts.select(F.lit(name).alias("division"), F.lit(status).alias("status"),
                                    F.col("row_count"), F.col("distinct_keys")))
     out = parts[0]

@@ -2,17 +2,20 @@
 
 A table lives under ``root``::
 
-    root/versions/<run_id>/<attempt>/part-*.parquet   one folder per staged attempt
+    root/versions/<run_id>/<attempt>/<table>/part-*.parquet   one folder per staged attempt
     root/_log/<seq>.json   one entry per commit; a number can be taken only once
 
+A version holds one table (then without a folder of its own) or several, such as
+copies laid out for different keys, which go live together.
+
 Staging writes a new attempt folder and never touches live data. A commit
 adds one small log entry (temporary file renamed into place) naming the live
 version and the retained backups, so its cost does not depend on the
 table's size, and a reader sees either the previous entry or the new one.
 Rolling back adds an entry that makes the previous version live again.
 Retention keeps the live version and ``backups`` predecessors; versions that
-fall out are unreachable at once, and folders this store wrote during the
-current run are deleted.
+fall out are unreachable at once, and their folders are deleted if this process
+wrote them. Folders of earlier processes are left to the storage's own rules.
 
 Assumes one writer per table at a time, as a scheduler provides.
 """
@@ -21,6 +24,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
@@ -46,14 +51,17 @@ class Commit:
     retained: tuple[str, ...]
 
 
+#: Version folders that this process wrote, the only ones that it may delete.
+_WRITTEN_HERE: set[str] = set()
+
+
 class VersionStore:
-    """Publish, read, roll back and retain versions of one table."""
+    """Publish, read, roll back and retain versions of one or several tables."""
 
     def __init__(self, spark: SparkSession, root: str, backups: int = 2):
         self.spark = spark
         self.root = root.rstrip("/")
         self.backups = backups
-        self._written: set[str] = set()
 
     # -- reading -------------------------------------------------------------
     def _entries(self) -> list[str]:
@@ -75,17 +83,17 @@ class VersionStore:
     def version_path(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
 
-    def read_version(self, version: str) -> DataFrame:
-        return self.spark.read.parquet(self.version_path(version))
+    def read_version(self, version: str, table: str = "") -> DataFrame:
+        return self.spark.read.parquet(f"{self.version_path(version)}/{table}".rstrip("/"))
 
-    def read_live(self, schema: StructType | None = None) -> DataFrame:
+    def read_live(self, schema: StructType | None = None, table: str = "") -> DataFrame:
         """The live rows; an empty table of ``schema`` before the first publish."""
         commit = self.live()
         if commit is None:
             if schema is None:
                 raise RuntimeError(f"nothing published under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.read_version(commit.version)
+        return self.read_version(commit.version, table)
 
     def retained(self) -> list[Commit]:
         """The publish commits of the live version and its retained backups."""
@@ -103,20 +111,19 @@ class VersionStore:
         return next((c for c in newest_first if c.action == "publish" and c.run_id == run_id), None)
 
     # -- writing -------------------------------------------------------------
-    def stage(self, df: DataFrame, run_id: str, max_records_per_file: int | None = None,
-              layout=None) -> str:
-        """Write ``df`` as a new, not yet live attempt; returns its version name.
+    def stage(self, tables: DataFrame | Mapping[str, DataFrame], run_id: str) -> str:
+        """Write a new, not yet live attempt; returns its version name.
 
-        ``layout`` may reorder rows (e.g. cluster by key) before the write.
+        ``tables`` is one table or several by name, which are written side by side.
         """
         version = f"{run_id}/{uuid.uuid4().hex[:12]}"
-        if layout is not None:
-            df = layout(df)
-        writer = df.write.mode("errorifexists")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(self.version_path(version))
-        self._written.add(version)
+        path = self.version_path(version)
+        _WRITTEN_HERE.add(path)
+        if isinstance(tables, DataFrame):
+            tables.write.mode("errorifexists").parquet(path)
+            return version
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(lambda name: tables[name].write.mode("errorifexists").parquet(f"{path}/{name}"), tables))
         return version
 
     def _append(self, action: str, version: str, run_id: str, as_of: str | None,
@@ -165,21 +172,16 @@ class VersionStore:
         return self._append("rollback", target, run_id, source.as_of, source.row_count,
                             list(current.retained[1:]), current)
 
-    def discard_unpublished(self, run_id: str, keep: str | None = None) -> None:
-        """Delete attempts of ``run_id`` that were staged but never committed.
-
-        Belongs to retrying the same run: partial output of a stopped attempt
-        of this run is never read, and is removed here. ``keep`` names an
-        attempt to leave in place.
-        """
-        published = {c.version for c in self.history()} | ({keep} if keep else set())
+    def discard_unpublished(self, run_id: str) -> None:
+        """Delete this process's attempts of ``run_id`` that were staged but never committed."""
+        published = {c.version for c in self.history()}
         for attempt in fsio.names(self.spark, self.version_path(run_id)):
-            version = f"{run_id}/{attempt}"
-            if version not in published:
-                fsio.delete_tree(self.spark, self.version_path(version))
+            if f"{run_id}/{attempt}" not in published:
+                self._drop_own(f"{run_id}/{attempt}")
 
     def _drop_own(self, version: str) -> None:
-        """Delete a version folder only if this store wrote it in this run."""
-        if version in self._written:
-            fsio.delete_tree(self.spark, self.version_path(version))
-            self._written.discard(version)
+        """Delete a version folder only if this process wrote it."""
+        path = self.version_path(version)
+        if path in _WRITTEN_HERE:
+            fsio.delete_tree(self.spark, path)
+            _WRITTEN_HERE.discard(path)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
+from lookupforge.spec import RefreshRefused
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -59,60 +62,67 @@ def type_name(dtype) -> str:
     return TYPE_NAMES.get(dtype, dtype.simpleString())
 
 
-def feed_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+#: Where feeds lie: a folder with ``<feed>.parquet`` each, or each feed's own path.
+Delivery = str | Mapping[str, str]
+
 
+def feed_path(delivery: Delivery, name: str) -> str:
+    return f"{delivery.rstrip('/')}/{name}.parquet" if isinstance(delivery, str) else delivery[name]
 
-class FeedDriftError(ValueError):
+
+class FeedDriftError(RefreshRefused):
     """A delivered feed lacks a declared column or has it with another type."""
 
+    reason = "schema_drift"
 
-def feed_drift(spark: SparkSession, root: str, name: str) -> list[tuple[str, str, str | None]]:
-    """``(column, declared type, delivered type or None)`` where the file's own schema departs.
 
-    Only file footers are read. Columns that aren't declared do no harm.
-    """
-    delivered = {field.name: field.dataType for field in spark.read.parquet(feed_path(root, name)).schema}
-    return [(field.name, type_name(field.dataType),
-             type_name(delivered[field.name]) if field.name in delivered else None)
-            for field in FEED_SCHEMAS[name] if delivered.get(field.name) != field.dataType]
+class MissingFeedError(RefreshRefused):
+    """A feed was not delivered, or holds no readable file."""
+
+    reason = "missing_feed"
+
+
+def delivered_feed(spark: SparkSession, delivery: Delivery, name: str) -> DataFrame:
+    """One feed as it came, with its own schema; only file footers are read."""
+    try:
+        return spark.read.parquet(feed_path(delivery, name))
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise MissingFeedError(f"{name} is missing: {feed_path(delivery, name)}") from error
+        raise
 
 
-def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one feed from ``root/<name>.parquet`` with its declared schema.
+def schema_drift(delivered: StructType, name: str) -> list[tuple[str, str, str | None]]:
+    """``(column, declared type, delivered type or None)`` where a feed's own schema departs.
 
-    Raises ``FeedDriftError`` if the file doesn't have it: read with a schema
-    imposed, a lost column would silently be NULL on every row.
+    Columns that aren't declared do no harm.
     """
-    if drift := feed_drift(spark, root, name):
+    types = {field.name: field.dataType for field in delivered}
+    return [(field.name, type_name(field.dataType), type_name(types[field.name]) if field.name in types else None)
+            for field in FEED_SCHEMAS[name] if types.get(field.name) != field.dataType]
+
+
+def _declared(delivered: DataFrame, name: str) -> DataFrame:
+    if drift := schema_drift(delivered.schema, name):
         detail = "; ".join(f"{column} is {actual or 'missing'}, not {declared}" for column, declared, actual in drift)
         raise FeedDriftError(f"{name}: {detail}")
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(root, name))
+    return delivered.select(FEED_SCHEMAS[name].fieldNames())
 
 
-def read_feeds(spark: SparkSession, root: str,
-               names: Iterable[str] = tuple(FEED_SCHEMAS)) -> dict[str, DataFrame]:
-    """Read several feeds; resolving each fails fast on a missing file."""
-    return {name: read_feed(spark, root, name) for name in names}
+def read_feed(spark: SparkSession, delivery: Delivery, name: str) -> DataFrame:
+    """Read one feed with its declared columns.
 
+    Raises ``MissingFeedError`` if it isn't there and ``FeedDriftError`` if it
+    hasn't the declared schema: with a schema imposed, a lost column would silently
+    be NULL on every row.
+    """
+    return _declared(delivered_feed(spark, delivery, name), name)
 
-def ingest_raw(spark: SparkSession, feed_root: str, raw_root: str,
-               names: Iterable[str] = tuple(FEED_SCHEMAS)) -> DataFrame:
-    """Replace each raw table under ``raw_root`` with its feed, rows unchanged.
 
-    Every feed is resolved before anything is written, so a missing or
-    unreadable feed fails the job with all raw tables untouched. Each raw
-    table is then replaced in full (idempotent on rerun). Returns
-    ``(table_name, row_count)`` read back from the written tables.
-    """
+def read_feeds(spark: SparkSession, delivery: Delivery,
+               names: Iterable[str] = tuple(FEED_SCHEMAS)) -> dict[str, DataFrame]:
+    """Read several feeds side by side. A missing one is reported before any drift."""
     names = list(names)
-    feeds = read_feeds(spark, feed_root, names)  # raises on a missing feed
-    for name, df in feeds.items():
-        df.write.mode("overwrite").parquet(f"{raw_root}/{name}")
-    counts = [spark.read.parquet(f"{raw_root}/{name}").groupBy()
-              .agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name in names]
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+    with ThreadPoolExecutor(max_workers=len(names) or 1) as pool:
+        delivered = list(pool.map(lambda name: delivered_feed(spark, delivery, name), names))
+    return {name: _declared(feed, name) for name, feed in zip(names, delivered)}

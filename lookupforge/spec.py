@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+class RefreshRefused(RuntimeError):
+    """A check failed, so nothing is published; ``reason`` names the check."""
+
+    reason = "error"
+
+
 @dataclass(frozen=True)
 class RunContext:
     """Parameters fixed once per run so every step sees the same values.
@@ -77,6 +83,9 @@ class Domain:
 class Division:
     """One entity type: its driving domain, enrichments, key and thresholds.
 
+    ``access`` names further columns that readers look rows up by; each published
+    version holds a copy laid out for each. A candidate that lost ``max_drop`` or
+    more of the live version's rows isn't published (None: no such check).
     ``scope`` optionally returns, for a driving column, a cheap superset of
     the values the driving domain can hold; scope pruning uses it instead of
     building the driving domain a second time.
@@ -92,6 +101,8 @@ class Division:
     allow_duplicate_keys: bool = False
     tolerance: float = 0.01
     backups: int = 2
+    access: tuple[str, ...] = ()
+    max_drop: float | None = 0.9
     feeds: tuple[str, ...] = field(default=())
     scope: Callable[[Feeds, RunContext, str], DataFrame] | None = None
 
