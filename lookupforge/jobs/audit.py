@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookupforge.jobs.common import division_feeds
-from lookupforge.jobs.publish import nightly_for
 from lookupforge.operators import analytics as an
 from lookupforge.operators import profiling as pr
 from lookupforge.operators import quality as q
-from lookupforge.operators.assemble import assemble, build_domains, in_scope_keys, prune_to_scope
+from lookupforge.operators.assemble import assemble, build_domains, build_lookup, in_scope_keys, prune_to_scope
 from lookupforge.operators import domains as dsql
 from lookupforge.operators.domains import latest_scans, orders_domain
-from lookupforge.operators.history import (linked_clusters, merge_versions, validity_history,
-                                           version_diff)
+from lookupforge.operators.history import linked_clusters, validity_history, version_diff
 from lookupforge.plans.backfill import order_lookups_by_run_date
-from lookupforge.plans.divisions import ORDER_DIVISION, ORDER_LOOKUP_COLUMNS, ORDER_LOOKUP_SQL
-from lookupforge.session import checkpointed, fresh_folder
+from lookupforge.plans.buckets import BucketedTable
+from lookupforge.plans.divisions import ORDER_DIVISION, ORDER_LOOKUP_SCHEMA, ORDER_LOOKUP_SQL
+from lookupforge.plans.increments import VALUE_COLUMNS, advance_run_date
 from lookupforge.plans.ingest import ingest_raw
+from lookupforge.session import checkpointed, fresh_folder
 from lookupforge.sources.feeds import FEED_CHANGE_TIME, FEED_SCHEMAS, delivered_feed, read_feed, read_feeds, schema_drift
-from lookupforge.spec import NIGHTLY
+from lookupforge.spec import NIGHTLY, nightly_for
 
 KEY_COLUMNS = [("order_feed", "order_id"), ("order_feed", "customer_id"),
                ("customer_feed", "customer_id"), ("order_lines", "order_id"),
@@ -154,9 +154,6 @@ def enrichment_scope_pruning(spark: SparkSession, feed_dir: str) -> DataFrame:
     return out
 
 
-VALUE_COLUMNS = [c for c in ORDER_LOOKUP_COLUMNS if c != "_loaded_at"]
-
-
 def _two_days(spark: SparkSession, feed_dir: str):
     feeds = division_feeds(spark, feed_dir, ORDER_DIVISION)
     first = NIGHTLY.as_of - timedelta(days=1)
@@ -173,9 +170,13 @@ def lookup_version_diff(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def incremental_lookup_merge(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Merge today's changes into yesterday's lookup, keeping unchanged rows' stamps."""
-    previous, current = _two_days(spark, feed_dir)
-    return merge_versions(previous, current, "order_id", VALUE_COLUMNS)
+    """Bring the 2026-09-29 lookup to 2026-09-30 by its changed orders, keeping unchanged rows' stamps."""
+    feeds = division_feeds(spark, feed_dir, ORDER_DIVISION)
+    before = nightly_for(NIGHTLY.as_of - timedelta(days=1))
+    lookup = BucketedTable(spark, fresh_folder(spark, "merge"), "order_id", ORDER_LOOKUP_SCHEMA)
+    lookup.replace(build_lookup(ORDER_DIVISION, feeds, before), before.id)
+    advance_run_date(lookup, feeds, before, NIGHTLY)
+    return lookup.read()
 
 
 def customer_tier_history(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -436,8 +437,7 @@ _TWO_DAYS = f"""
 p AS ({ORDER_LOOKUP_SQL.replace("2026-09-30", "2026-09-29")}),
 n AS ({ORDER_LOOKUP_SQL})"""
 
-_VALUE_COLUMNS = [c for c in ORDER_LOOKUP_COLUMNS if c != "_loaded_at"]
-_DIFFERS = " OR ".join(f"p.{c} IS DISTINCT FROM n.{c}" for c in _VALUE_COLUMNS)
+_DIFFERS = " OR ".join(f"p.{c} IS DISTINCT FROM n.{c}" for c in VALUE_COLUMNS)
 
 LOOKUP_VERSION_DIFF_SQL = f"""
 WITH {_TWO_DAYS}
@@ -446,7 +446,7 @@ SELECT coalesce(n.order_id, p.order_id) AS order_id,
             ELSE 'changed' END AS change,
        CASE WHEN p.order_id IS NULL OR n.order_id IS NULL THEN []::VARCHAR[]
             ELSE list_filter([{", ".join(
-                f"CASE WHEN p.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _VALUE_COLUMNS)}],
+                f"CASE WHEN p.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in VALUE_COLUMNS)}],
                 lambda x: x IS NOT NULL) END AS changed_columns
 FROM p FULL OUTER JOIN n ON p.order_id = n.order_id
 WHERE p.order_id IS NULL OR n.order_id IS NULL OR ({_DIFFERS})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +25,7 @@ from lookupforge.plans.serve import secondary_lookup
 from lookupforge.plans.store import VersionStore
 from lookupforge.session import fresh_folder
 from lookupforge.sources.feeds import Delivery, read_feed
-from lookupforge.spec import NIGHTLY, RefreshRefused, RunContext
-
-
-def nightly_for(as_of: date) -> RunContext:
-    """The nightly run settings for another run date (02:00 of that day)."""
-    return NIGHTLY.shifted(as_of, loaded_at=datetime.combine(as_of, NIGHTLY.loaded_at.time()),
-                           run_id=f"nightly-{as_of.isoformat()}")
+from lookupforge.spec import NIGHTLY, RefreshRefused, nightly_for
 
 
 def _refresh(spark, feed_dir, root, as_of: date = NIGHTLY.as_of, **options):

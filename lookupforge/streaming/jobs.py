@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lookupforge.operators.assemble import assemble
+from lookupforge.plans.buckets import BucketedTable
 from lookupforge.plans.divisions import ORDER_DIVISION, ORDER_LOOKUP_SCHEMA
-from lookupforge.plans.store import VersionStore
 from lookupforge.sources.feeds import CUSTOMER_FEED, ORDER_FEED, SHIPMENT_SCANS, SUPPORT_TICKETS
 from lookupforge.spec import Feeds, RunContext
 from lookupforge.streaming import state as st
@@ -102,16 +102,16 @@ def lookup_upserts(spark: SparkSession, folder: str, work: str, feeds: Feeds,
 
     The enrichment domains are built once in batch and written. The stream
     keeps, per order, its latest in-window version; each micro-batch
-    assembles lookup rows for the orders it touched and publishes a new
-    version with those keys replaced, in one commit, so readers never see
-    a half-applied batch. A replayed batch is recognized by its run id.
+    assembles lookup rows for the orders it touched and rewrites the buckets
+    that hold them, in one commit, so readers never see a half-applied batch.
+    A replayed batch is recognized by its run id.
     """
     enrich = {}
     for domain in ORDER_DIVISION.enrichments:
         path = f"{work}/domains/{domain.name}"
         domain.build(feeds, ctx).write.mode("overwrite").parquet(path)
         enrich[domain.name] = spark.read.parquet(path)
-    store = VersionStore(spark, f"{work}/live", backups=1)
+    lookup = BucketedTable(spark, f"{work}/live", "order_id", ORDER_LOOKUP_SCHEMA)
     orders_cols = ORDER_DIVISION.driving.contract.fieldNames()[:-1]
     stream = st.read_stream(spark, folder, ORDER_FEED, files_per_batch)
     in_window = stream.where(F.col("order_date") >= F.lit(ctx.window_start))
@@ -120,17 +120,13 @@ def lookup_upserts(spark: SparkSession, folder: str, work: str, feeds: Feeds,
                                         ORDER_FEED.fieldNames())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id:012d}"
-        if store.published_run(run_id) is not None:
-            return
+        batch.persist()  # used by several jobs
         orders = batch.select(*orders_cols, ctx.loaded_at_col().alias("_loaded_at"))
         fresh = assemble(ORDER_DIVISION, {ORDER_DIVISION.driving.name: orders, **enrich}, ctx)
-        current = store.read_live(ORDER_LOOKUP_SCHEMA)
-        kept = current.join(batch.select("order_id"), "order_id", "left_anti")
-        version = store.stage(kept.unionByName(fresh), run_id)
-        store.publish(version, run_id)
+        lookup.upsert(fresh, batch, f"batch-{batch_id:012d}")
+        batch.unpersist()
 
     query = (updates.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     st.run_to_end(query)
-    return store.read_live(ORDER_LOOKUP_SCHEMA)
+    return lookup.read()
