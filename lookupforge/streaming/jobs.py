@@ -30,6 +30,21 @@ def latest_order_state(spark: SparkSession, folder: str, work: str,
     return log.current(spark, ORDER_FEED)
 
 
+def folded_order_state(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = 1,
+                       fold_every: int = 5) -> DataFrame:
+    """The same table without a state store: batches log the versions they bring, and the log is folded.
+
+    Folding also settles which version wins, so an older one that arrives later
+    still loses.
+    """
+    stream = st.read_stream(spark, folder, ORDER_FEED, files_per_batch).where(F.col("order_id").isNotNull())
+    log = st.ChangeLog(f"{work}/state", ["order_id"], order=["updated_at"])
+    query = st.run_to_end(st.start_updates(stream, log, f"{work}/checkpoint", fold_every=fold_every))
+    if query.lastProgress is not None:
+        log.fold(spark, query.lastProgress.batchId)
+    return log.current(spark, ORDER_FEED)
+
+
 SHIPMENT_STATUS_COLUMNS = ["order_id", "carrier", "tracking_number", "ship_date",
                            "delivery_status", "event_id", "event_timestamp"]
 

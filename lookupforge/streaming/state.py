@@ -5,12 +5,14 @@ with its state in the state store and its progress in a checkpoint. In
 update mode every micro-batch emits the keys it changed; ``ChangeLog``
 writes them under the batch id, replacing that batch's folder if the batch
 is replayed after a failure, so each batch is applied exactly once. The
-current table is the newest row per key across batches.
+current table is the newest row per key across batches; folding the log into one
+version keeps reading it cheap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lookupforge.functions.latest import latest_per_key
+from lookupforge.plans import fsio
+from lookupforge.plans.store import VersionStore
+
+#: Log folders that this process wrote, the only ones that it may delete.
+_WRITTEN_HERE: set[str] = set()
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType,
@@ -32,22 +39,70 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType,
 
 
 class ChangeLog:
-    """Rows changed per micro-batch, stored as ``<path>/batch_id=<n>/``."""
+    """A keyed table kept as the rows changed per micro-batch, folded from time to time::
+
+        <path>/log/batch_id=<n>/    what a batch changed
+        <path>/folded/              versions that each replace the log up to some batch
+
+    A key's current row is the one with the greatest ``order``: the newest batch's
+    unless other columns are named, for batches that log rows as they come.
+    """
 
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = ("batch_id",)):
+        self.path, self.keys, self.order = path.rstrip("/"), list(keys), list(order)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        """Logs a batch; a replayed one replaces itself."""
+        folder = f"{self.path}/log/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        _WRITTEN_HERE.add(folder)
+
+    def _versions(self, spark: SparkSession) -> VersionStore:
+        return VersionStore(spark, f"{self.path}/folded", backups=1)
+
+    def _logged(self, spark: SparkSession) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in fsio.names(spark, f"{self.path}/log")
+                      if name.startswith("batch_id="))
+
+    def _rows(self, spark: SparkSession, through: int | None = None) -> DataFrame | None:
+        """The newest row per key with its ``batch_id``; None before the first batch."""
+        store = self._versions(spark)
+        folded = store.live()
+        begin = int(folded.as_of) if folded else -1
+        paths = [f"{self.path}/log/batch_id={n}" for n in self._logged(spark)
+                 if n > begin and (through is None or n <= through)]
+        parts = [store.read_version(folded.version)] if folded else []
+        if paths:
+            parts.append(spark.read.option("basePath", f"{self.path}/log").parquet(*paths)
+                         .withColumn("batch_id", F.col("batch_id").cast("long")))
+        if not parts:
+            return None
+        newest = [F.col(name).desc_nulls_last() for name in self.order]
+        return latest_per_key(reduce(DataFrame.unionByName, parts), self.keys, newest)
 
     def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """Newest row per key over all batches (empty before the first batch)."""
-        try:
-            log = spark.read.parquet(self.path)
-        except Exception:
-            return spark.createDataFrame([], schema)
-        return latest_per_key(log, self.keys, [F.col("batch_id").desc()]).select(*schema.fieldNames())
+        """The table as it is now (empty before the first batch)."""
+        rows = self._rows(spark)
+        return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
+
+    def fold(self, spark: SparkSession, through: int) -> None:
+        """Replaces the log up to the batch ``through`` by one version; readers notice nothing.
+
+        The version becomes current in one step. Only then does the log that the fold
+        before this one replaced go, so readers that began earlier can finish. Stopped
+        anywhere, it can simply be run again.
+        """
+        store = self._versions(spark)
+        before = store.live()
+        done = int(before.as_of) if before else -1
+        if any(done < n <= through for n in self._logged(spark)):
+            run_id = f"through-{through}"
+            store.publish(store.stage(self._rows(spark, through), run_id), run_id, as_of=str(through))
+        for n in self._logged(spark):
+            folder = f"{self.path}/log/batch_id={n}"
+            if n <= done and folder in _WRITTEN_HERE:
+                fsio.delete_tree(spark, folder)
+                _WRITTEN_HERE.discard(folder)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -59,10 +114,15 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 
 def start_updates(updates: DataFrame, log: ChangeLog, checkpoint: str,
-                  on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Run an update-mode stateful query to the end of its input into ``log``."""
+                  on_batch: Callable[[DataFrame, int], None] | None = None, fold_every: int = 50) -> StreamingQuery:
+    """Run an update-mode query to the end of its input into ``log``.
+
+    Every ``fold_every`` batches, the log before the running batch is folded.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
+        if batch_id and batch_id % fold_every == 0:
+            log.fold(batch.sparkSession, batch_id - 1)
         if on_batch is not None:
             on_batch(batch, batch_id)
     return (updates.writeStream.outputMode("update").foreachBatch(sink)

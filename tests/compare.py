@@ -33,6 +33,8 @@ def canon(value):
         return value.isoformat(sep=" ")
     if isinstance(value, date):
         return value.isoformat()
+    if isinstance(value, dict):
+        value = tuple(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(canon(v) for v in value)
     return value

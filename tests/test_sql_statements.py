@@ -2,7 +2,7 @@
 
 import pytest
 
-from lookupforge.jobs import audit, build, publish
+from lookupforge.jobs import audit, build, insights, publish
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -31,6 +31,9 @@ CASES = [
     (audit.carrier_performance, audit.CARRIER_PERFORMANCE_SQL),
     (audit.daily_order_kpis, audit.DAILY_ORDER_KPIS_SQL),
     (audit.top_customers_by_spend, audit.TOP_CUSTOMERS_BY_SPEND_SQL),
+    (insights.ticket_context_at_creation, insights.TICKET_CONTEXT_AT_CREATION_SQL),
+    (insights.order_timeline, insights.ORDER_TIMELINE_SQL),
+    (insights.bought_together, insights.BOUGHT_TOGETHER_SQL),
     (audit.raw_ingest, audit.RAW_INGEST_SQL),
     (audit.lookup_version_diff, audit.LOOKUP_VERSION_DIFF_SQL),
     (audit.incremental_lookup_merge, audit.INCREMENTAL_LOOKUP_MERGE_SQL),
@@ -54,7 +57,8 @@ CASES = [
     (publish.dq_status, publish.DQ_STATUS_SQL),
 ]
 
-FAST = {build.orders_domain, build.order_lookup, build.customer_attributes_domain,
+FAST = {insights.ticket_context_at_creation, insights.order_timeline, insights.bought_together,
+        build.orders_domain, build.order_lookup, build.customer_attributes_domain,
         build.shipment_domain, build.order_items_domain, build.customer_support_domain,
         audit.raw_key_profile, audit.exact_duplicate_report, audit.lookup_version_diff,
         audit.incremental_lookup_merge, publish.serving_cast, build.customer_lookup}

@@ -2,9 +2,13 @@
 
 from datetime import date, datetime
 
+import pytest
+
+from lookupforge.plans import fsio
 from lookupforge.session import fresh_folder
 from lookupforge.sources.feeds import CUSTOMER_FEED, ORDER_FEED, SHIPMENT_SCANS
 from lookupforge.streaming import jobs as sj
+from lookupforge.streaming import state as st
 
 
 def t(day, hour=12):
@@ -59,3 +63,40 @@ def test_scan_dedup_and_hourly_grace(spark):
     # Scan 2 is exactly 24 hours late, which is not more than a day.
     assert late[date(2026, 9, 1)].scans == 3 and late[date(2026, 9, 1)].late_scans == 1
     assert late[date(2026, 9, 1)].max_delay_hours == 26.0
+
+
+def test_folding_a_log_changes_no_row(spark, monkeypatch):
+    schema = "k string, v long, at long"
+    log = st.ChangeLog(fresh_folder(spark, "test-log"), ["k"], order=["at"])
+    types = spark.createDataFrame([], schema).schema
+    assert log.current(spark, types).count() == 0
+
+    def state():
+        return {row.k: row.v for row in log.current(spark, types).collect()}
+
+    log.write(spark.createDataFrame([("a", 1, 10), ("b", 1, None), ("c", 1, 5)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2, 7), ("b", 2, 1)], schema), 1)
+    before = {"a": 1, "b": 2, "c": 1}
+    assert state() == before
+    with monkeypatch.context() as broken:
+        broken.setattr(st.VersionStore, "publish", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            log.fold(spark, 1)
+    assert state() == before
+    log.fold(spark, 1)
+    assert state() == before and len(fsio.names(spark, f"{log.path}/log")) == 2
+    log.write(spark.createDataFrame([("a", 3, 9), ("c", 3, 6)], schema), 2)  # a's version is older than the folded one
+    assert state() == {"a": 1, "b": 2, "c": 3}
+    log.write(spark.createDataFrame([("a", 0, 99)], schema), 1)  # a replay of what is folded isn't read
+    for _ in range(2):
+        log.fold(spark, 2)
+        assert state() == {"a": 1, "b": 2, "c": 3}
+    assert fsio.names(spark, f"{log.path}/log") == []
+
+
+def test_a_damaged_log_is_an_error_not_an_empty_table(spark):
+    log = st.ChangeLog(fresh_folder(spark, "test-log"), ["k"])
+    log.write(spark.createDataFrame([("a", 1)], "k string, v long"), 0)
+    fsio.write_new(spark, f"{log.path}/log/batch_id=0/part-bad.parquet", "no parquet file")
+    with pytest.raises(Exception):
+        log.current(spark, spark.createDataFrame([], "k string, v long").schema).collect()
