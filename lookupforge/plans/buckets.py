@@ -37,7 +37,7 @@ class Manifest:
 
 
 class BucketedTable:
-    """A table with one row per ``key``. ``buckets`` holds for its first write."""
+    """A table whose rows are found and replaced by ``key``. ``buckets`` holds for its first write."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, buckets: int = 64):
         self.spark, self.root, self.key, self.schema, self.buckets = spark, root.rstrip("/"), key, schema, buckets
@@ -72,6 +72,14 @@ class BucketedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _buckets_of(self, keys: DataFrame, manifest: Manifest) -> set[str]:
+        return {str(row[0]) for row in keys.select(self.bucket(manifest)).distinct().collect()}
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys; only their buckets are read."""
+        manifest = self.manifest()
+        return self.read(manifest, self._buckets_of(keys, manifest)).join(keys.select(self.key), self.key, "left_semi")
+
     def _commit(self, rows: DataFrame, run_id: str, before: Manifest, rewritten: set[str]) -> Manifest:
         """Writes ``rows`` as the new content of the ``rewritten`` buckets and makes them current together."""
         write = uuid.uuid4().hex[:12]
@@ -109,6 +117,6 @@ class BucketedTable:
         if self.applied(run_id):
             return before
         keys = touched.select(self.key).where(F.col(self.key).isNotNull()).distinct()
-        rewritten = {str(row[0]) for row in keys.select(self.bucket(before)).distinct().collect()}
+        rewritten = self._buckets_of(keys, before)
         kept = self.read(before, rewritten).join(keys, self.key, "left_anti")
         return self._commit(kept.unionByName(rows.select(self.schema.fieldNames())), run_id, before, rewritten)

@@ -1,14 +1,21 @@
 """Streaming state over several micro-batches of hand-written rows."""
 
+import random
 from datetime import date, datetime
 
 import pytest
 
 from lookupforge.plans import fsio
 from lookupforge.session import fresh_folder
-from lookupforge.sources.feeds import CUSTOMER_FEED, ORDER_FEED, SHIPMENT_SCANS
+from lookupforge.operators.assemble import build_lookup
+from lookupforge.plans.divisions import ORDER_DIVISION
+from lookupforge.sources.feeds import CUSTOMER_FEED, FEED_SCHEMAS, ORDER_FEED, SHIPMENT_SCANS
+from lookupforge.spec import RunContext
 from lookupforge.streaming import jobs as sj
 from lookupforge.streaming import state as st
+from lookupforge.streaming.live import live_lookup
+from tests.compare import rows as compared
+from tests.fixtures import edge_feeds
 
 
 def t(day, hour=12):
@@ -100,3 +107,26 @@ def test_a_damaged_log_is_an_error_not_an_empty_table(spark):
     fsio.write_new(spark, f"{log.path}/log/batch_id=0/part-bad.parquet", "no parquet file")
     with pytest.raises(Exception):
         log.current(spark, spark.createDataFrame([], "k string, v long").schema).collect()
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_live_lookup_equals_the_batch_build_in_any_order(spark, seed):
+    """Rows of all feeds arrive shuffled over three batches, and one batch stops after its commit."""
+    feeds = edge_feeds(spark)
+    ctx = RunContext(as_of=date(2024, 4, 30), loaded_at=t(1))
+    folders = {}
+    for number, (name, feed) in enumerate(feeds.items()):
+        rows = feed.collect()
+        random.Random(seed + number).shuffle(rows)
+        cut = [rows[i::3] for i in range(3)]
+        folders[name] = write_batches(spark, FEED_SCHEMAS[name], cut)
+    work, one_file = fresh_folder(spark, "test-live"), dict.fromkeys(folders, 1)
+
+    def stop(batch_id):
+        if batch_id == 1:
+            raise InterruptedError("stopped before the batch was noted as done")
+
+    with pytest.raises(Exception, match="stopped"):
+        live_lookup(spark, folders, work, ctx, one_file, buckets=4, on_batch=stop)
+    lookup = live_lookup(spark, folders, work, ctx, one_file, buckets=4)
+    assert compared(lookup.collect()) == compared(build_lookup(ORDER_DIVISION, feeds, ctx).collect())
