@@ -187,7 +187,7 @@ def serve(spark: SparkSession, division: Division, ctx: RunContext, paths: Paths
     report.reconcile_status = rec["status"]
     _step(report, "reconciled", hook)
     # A run that was rolled back isn't published again; a new run id is needed for that.
-    report.status = "published" if live.version == done.version else "rolled_back"
+    report.status = "published" if store.retained()[0].run_id == done.run_id else "rolled_back"
     return report
 
 

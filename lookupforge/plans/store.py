@@ -24,9 +24,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,8 @@ class Commit:
     row_count: int | None
     committed_at: str
     retained: tuple[str, ...]
+    #: After a rewrite: each new version with the one that it replaces.
+    replaces: dict[str, str] = field(default_factory=dict)
 
 
 #: Version folders that this process wrote, the only ones that it may delete.
@@ -100,10 +102,18 @@ class VersionStore:
         live = self.live()
         if live is None:
             return []
-        wanted = set(live.retained)
-        by_version = {c.version: c for c in self.history()
-                      if c.action == "publish" and c.version in wanted}
-        return [by_version[v] for v in live.retained]
+        published = self._published(self.history())
+        return [published[version] for version in live.retained]
+
+    @staticmethod
+    def _published(commits: list[Commit]) -> dict[str, Commit]:
+        """Each version's publish commit; a rewritten version has that of the one it replaces."""
+        found: dict[str, Commit] = {}
+        for commit in commits:
+            if commit.action == "publish":
+                found[commit.version] = commit
+            found |= {new: replace(found[old], version=new) for new, old in commit.replaces.items()}
+        return found
 
     def published_run(self, run_id: str) -> Commit | None:
         """The commit that published ``run_id``; the newest entries are read first."""
@@ -127,11 +137,12 @@ class VersionStore:
         return version
 
     def _append(self, action: str, version: str, run_id: str, as_of: str | None,
-                row_count: int | None, retained: list[str], current: Commit | None) -> Commit:
+                row_count: int | None, retained: list[str], current: Commit | None,
+                replaces: Mapping[str, str] = {}) -> Commit:
         seq = current.seq + 1 if current else 1
         commit = Commit(seq, action, version, run_id, as_of, row_count,
                         datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
-                        tuple(retained))
+                        tuple(retained), dict(replaces))
         body = json.dumps({**asdict(commit), "retained": list(retained)})
         fsio.write_new(self.spark, f"{self.root}/_log/{seq:012d}.json", body)
         return commit
@@ -168,10 +179,31 @@ class VersionStore:
         if current is None or len(current.retained) < 2:
             raise RollbackError(f"no earlier published version under {self.root}")
         target = current.retained[1]
-        source = next(c for c in commits if c.action == "publish" and c.version == target)
+        source = self._published(commits)[target]
         return self._append("rollback", target, run_id, source.as_of, source.row_count,
                             list(current.retained[1:]), current)
 
+    def rewrite(self, change: Callable[[str, DataFrame], DataFrame], run_id: str) -> list[str]:
+        """Replace every retained version by what ``change(table, rows)`` makes of its tables.
+
+        All versions switch in one commit, and their old folders are deleted then.
+        Returns the folders that stay because another process wrote them.
+        """
+        live = self.live()
+        if live is None:
+            return []
+        replaces = {}
+        for version in live.retained:
+            names = [name for name in fsio.names(self.spark, self.version_path(version))
+                     if not name.startswith(("_", ".", "part-"))]
+            tables = {name: change(name, self.read_version(version, name)) for name in names or [""]}
+            replaces[self.stage(tables if names else tables[""], run_id)] = version
+        source = self._published(self.history())[live.retained[0]]
+        self._append("rewrite", next(iter(replaces)), run_id, source.as_of, source.row_count, list(replaces), live, replaces)
+        for version in live.retained:
+            self._drop_own(version)
+        return [path for path in map(self.version_path, live.retained) if fsio.exists(self.spark, path)]
+
     def discard_unpublished(self, run_id: str) -> None:
         """Delete this process's attempts of ``run_id`` that were staged but never committed."""
         published = {c.version for c in self.history()}
