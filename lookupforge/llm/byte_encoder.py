@@ -7,7 +7,8 @@ pattern gives up, such as millions of blanks in a row, go to the tokenizer itsel
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import tiktoken
@@ -26,6 +27,14 @@ def token_bytes(definition: str) -> dict[int, bytes]:
             for token, number in tokenizer(definition).get_vocab(with_added_tokens=True).items() if number not in added}
 
 
+@lru_cache(maxsize=4)
+def decoder(definition: str) -> Callable[[Iterable[int]], str]:
+    """A function from token ids to their text, special tokens included; unknown ids stand for nothing."""
+    added = {token["id"]: token["content"].encode() for token in json.loads(definition).get("added_tokens", ())}
+    of_token = defaultdict(bytes, token_bytes(definition) | added)
+    return lambda ids: b"".join(map(of_token.__getitem__, ids)).decode("utf-8", "replace")
+
+
 def _follows_merges(parts: dict) -> bool:
     """Whether the tokenizer is plain byte-level merging, with ids in the order of the merges."""
     model, step = parts["model"], parts.get("pre_tokenizer") or {}

@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lookupforge.llm.pieces import PieceCache, read_tokenizer, splitter, tokenizer
+from lookupforge.llm.byte_encoder import encoder
+from lookupforge.llm.pieces import read_tokenizer, tokenizer
 from lookupforge.llm.shared_files import locate, new_folder
 
 _SKIPPABLE = struct.Struct("<II")     # magic, size of what follows
@@ -96,12 +95,6 @@ class TokenFile:
         return np.frombuffer(tokens, dtype=f"<u{self._width}").astype("<u4")
 
 
-@lru_cache(maxsize=2)
-def _piece_tokens(definition: str, width: int) -> PieceCache:
-    """A worker's token ids by piece, as they stand in the file."""
-    return PieceCache(definition, lambda ids: array({2: "H", 4: "I"}[width], ids).tobytes())
-
-
 def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encodes every row's whole ``text``, ends it with ``end_id``, and writes the files.
 
@@ -119,8 +112,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int) ->
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get()
         address = f"{folder}/{task.partitionId():06d}-{task.taskAttemptId()}.zst"
-        tokens, pieces = _piece_tokens(shared.value, width).__getitem__, splitter(shared.value)
-        end = end_id.to_bytes(width, "little")
+        encode, kind = encoder(shared.value), f"<u{width}"
         filesystem, path = locate(address)
         n_documents = 0
         with filesystem.open_output_stream(path, compression=None) as out:  # frames are compressed already
@@ -128,7 +120,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int) ->
             for batch in batches:
                 for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
                     writer.add(None if pd.isna(doc_id) else int(doc_id),
-                               b"".join(map(tokens, pieces(text or ""))) + end)
+                               np.array([*encode(text or ""), end_id], dtype=kind).tobytes())
                 n_documents += len(batch)
             writer.finish()
         yield pd.DataFrame({"part": [task.partitionId()], "address": [address],
