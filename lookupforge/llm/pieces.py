@@ -10,8 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Sequence
-from functools import lru_cache, reduce
-from operator import add
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -82,7 +81,7 @@ class PieceCache(dict):
     """What ``value`` makes of each piece's token ids, worked out when first asked for.
 
     A piece of several words is put together from its parts, so ``value`` must
-    give things that can be added, such as lengths or bytes. ``known`` may have
+    give lengths or bytes. ``known`` may have
     the ids of some pieces. Bounded: the cache starts anew when full, and long
     pieces aren't kept.
     """
@@ -106,7 +105,8 @@ class PieceCache(dict):
                 return self._value(ids)
             parts = _WORD_EDGES.split(piece)
             if len(parts) > 1:
-                return reduce(add, map(self.__getitem__, parts))
+                values = [*map(self.__getitem__, parts)]
+                return b"".join(values) if isinstance(values[0], bytes) else sum(values)
         ids = self._known(piece)
         return self._value(self._encode(piece, add_special_tokens=False).ids if ids is None else ids)
 

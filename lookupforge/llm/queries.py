@@ -64,10 +64,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    encoded = bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file())
-    return bpe.decode_ids(encoded, tokenizer_file()).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file(), "decoded")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

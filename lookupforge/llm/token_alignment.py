@@ -14,17 +14,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lookupforge.llm.batches import by_length
 from lookupforge.llm.byte_encoder import encoder, token_bytes
 from lookupforge.llm.pieces import read_tokenizer
 from lookupforge.session import fresh_folder
 
-#: Texts are aligned together until they have so many characters, which bounds a worker's memory.
-_CHARACTERS_AT_ONCE = 500_000
 #: Pairs that may be broadcast, 24 bytes each; more of them are joined by a shuffle.
 MOST_BROADCAST_PAIRS = 5_000_000
 
@@ -113,17 +111,6 @@ def _align(texts: list[str | None], definition: str, model: bytes) -> dict[str,
     }
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A batch's rows in turn, few enough at a time to have about the characters allowed at once."""
-    begin = size = 0
-    for row, length in enumerate(pc.utf8_length(batch["text"]).to_pylist()):
-        if row > begin and size + (length or 0) > _CHARACTERS_AT_ONCE:
-            yield batch.slice(begin, row - begin)
-            begin, size = row, 0
-        size += length or 0
-    yield batch.slice(begin)
-
-
 def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
     """Aligns every whole ``text``, led by a blank, under a byte-level tokenizer (A) and a piece model (B).
 
@@ -142,7 +129,7 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str) ->
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch) if len(batch) else ():
+            for part in by_length(batch):
                 yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"]}
                                                  | _align(part["text"].to_pylist(), *shared.value))
 

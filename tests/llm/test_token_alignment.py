@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from lookupforge.llm import token_alignment
-from lookupforge.llm.byte_encoder import encoder, token_bytes
+from lookupforge.llm.byte_encoder import decoder, encoder, token_bytes
 from lookupforge.llm.pieces import read_tokenizer
 
 # Made-up texts: accents, ligatures, byte tokens, special tokens' strings, runs of blanks, repeats.
@@ -101,6 +101,8 @@ def test_fast_encoder_gives_the_tokenizers_ids(files):
     exact = Tokenizer.from_str(definition)
     characters = [chr(c) for c in range(1, 0x3100)]
     texts = [*map("a{0}b {0} 1{0}2 {0}{0}a".format, characters), " " * 2_000_000 + "x", "a <|endoftext|> b", ""]
+    ids = [*range(256), 50256, 300, 50256, 99_999, *range(40_000, 41_000)]  # bytes that are no text, an unknown id
+    assert decoder(definition)(ids) == exact.decode(ids, skip_special_tokens=False)
     for special in (True, False):
         exact.encode_special_tokens = not special
         encode = encoder(definition, special)
