@@ -136,10 +136,11 @@ def phrase_places(words: list[bytes], phrases: Mapping[bytes, str]) -> list[tupl
     joined = b" %b " % b" ".join(words)
     places = []
     for phrase, label in phrases.items():
-        at = joined.find(b" %b " % phrase)
+        at, counted, number = joined.find(b" %b " % phrase), 0, 0
         while at >= 0:
-            places.append((joined.count(b" ", 0, at), label))
-            at = joined.find(b" %b " % phrase, at + 1)
+            number += joined.count(b" ", counted, at)
+            places.append((number, label))
+            counted, at = at, joined.find(b" %b " % phrase, at + 1)
     return places
 
 

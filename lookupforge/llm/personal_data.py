@@ -48,7 +48,7 @@ def find_emails(text: str) -> list[Span]:
 
 def find_ips(text: str) -> list[Span]:
     return [m.span() for m in _ADDRESS.finditer(text)
-            if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split("."))]
+            if all(len(part) < 4 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in m[0].split(".")))]
 
 
 def passes_luhn(digits: str) -> bool:

@@ -279,3 +279,16 @@ def test_license_templates_are_found_exactly(documents, spark):
         [(1, "Under the MIT License. MIT license, CC-BY 4.0")], "doc_id long, text string")).first()
     assert (row.n_words, row.n_base, row.first_word, row.last_word, row.labels) == (10, 3, 2, 6, "cc-by,mit")
     assert {row.labels for row in license_scan.scan_licenses(documents).collect()} == {""}
+
+
+def test_long_odd_texts_take_time_in_proportion(spark, tokenizer_file):
+    """Texts made up to be slow: zeros before an address, a phrase many times, no blank at all."""
+    assert personal_data.find_ips("0" * 5000 + "1.2.3.4") == [(0, 5007)] and not personal_data.find_ips("1.2.3.0256")
+    words = b"mit license x".split() * 20_000
+    places = license_scan.phrase_places(words, {b"mit license": "mit"})
+    assert places == [(3 * i, "mit") for i in range(20_000)]
+    text = "ab-cd.\n" * 60_000
+    row, = bpe.encode_texts(spark.createDataFrame([(text,)], "text string"), tokenizer_file, "decoded").collect()
+    assert row.decoded == text
+    rows = spark.createDataFrame([(None,), ([],)], "ids array<int>")
+    assert [row.text for row in bpe.decode_ids(rows, tokenizer_file).collect()] == [None, ""]
