@@ -32,10 +32,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, the token ids, and whether they decode to the document's text again."""
-    encoded = bpe.encode_texts(docs.select("doc_id", "text", F.col("text").alias("source_text")), tokenizer_file())
-    return bpe.decode_ids(encoded, tokenizer_file()).select(
+    return bpe.encode_texts(docs, tokenizer_file(), "decoded").select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("text") == F.coalesce("source_text", F.lit(""))).alias("decodes_exactly"))
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"))
 
 
 STAGES = [
