@@ -2,7 +2,8 @@
 
 Markup is stripped into lines, one for each block element. What elements mark
 as menus, notices, adverts, comments and the like becomes lines of length zero.
-Text lengths are then summed over a sliding window of lines: the main text
+Class names only hint at that: sites also name the frame around a whole page
+"sidebar-right", so an element that holds most of the text keeps it. Text lengths are then summed over a sliding window of lines: the main text
 begins where the sums surge and ends where they dive to zero. ``article`` and
 ``main`` elements only help to place the edges of what was found so.
 """
@@ -29,29 +30,32 @@ NOT_CONTENT = frozenset(
     "svg template textarea title video".split())
 NOT_CONTENT_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words of class names and ids that mark what isn't the page's own text.
+#: Words of class names and ids that mark what readers wrote.
+COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply responses".split())
+#: Words of class names and ids that mark what isn't the page's own text, unless it holds most of that.
 NOT_CONTENT_NAMES = frozenset(
-    "ad ads adslot advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies discussion disqus footer login masthead menu modal nav navbar navigation newsletter "
-    "notice notices popup promo promoted related replies reply recommended responses share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads adslot advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer "
+    "login masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
+    "recommended share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words of names that say what an element is like or has, as in "no-sidebar" or "comments-open".
+STATES = frozenset("enabled has layout no open with".split())
 #: States of a place in a page besides None and the number of the article it is in.
 OTHER_TEXT, IN_FORM = 0, -1
 WINDOW, SURGE = 3, 0.1
 _NAME_PARTS = re.compile(r"[a-z]+")
+_TAG_BEGINS = re.compile(r"<[a-zA-Z/!?]")
 
 
-def marks_other_text(tag: str, attributes: dict[str, str | None]) -> bool:
-    """Whether an element holds something else than the page's own text."""
-    if tag in NOT_CONTENT or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    if (attributes.get("role") or "").lower() in NOT_CONTENT_ROLES:
-        return True
-    if tag in ("html", "body"):
-        return False
+def name_words(attributes: dict[str, str | None]) -> set[str]:
+    """The words of an element's class names and id that say what it is."""
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
-    return any(not NOT_CONTENT_NAMES.isdisjoint(parts)
-               for parts in map(_NAME_PARTS.findall, names) if parts and parts[0] not in ("has", "no", "with"))
+    return {word for words in map(_NAME_PARTS.findall, names) if STATES.isdisjoint(words) for word in words}
+
+
+def marks_other_text(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an element surely holds something else than the page's own text."""
+    return (tag in NOT_CONTENT or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+            or (attributes.get("role") or "").lower() in NOT_CONTENT_ROLES)
 
 
 class PageLines(HTMLParser):
@@ -59,41 +63,71 @@ class PageLines(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int]] = []
+        self._found: list[tuple[str, int, int]] = []
         self._pieces: list[str] = []
-        self._open: list[tuple[str, int | None]] = []
+        self._open: list[tuple[str, int | None, int]] = []
         self._count: Counter[str] = Counter()
         self._state: int | None = None
         self._articles = 0
-        self.feed(html)
+        #: Elements whose names speak against them, by the one around them; 0 is the page.
+        self._around = [0]
+        self._named = 0
+        # A tag that never ends is no text, and looking for its end again and again takes long.
+        whole, end, rest = html.rpartition(">")
+        self.feed(whole + end + _TAG_BEGINS.split(rest, maxsplit=1)[0])
         self.close()
         self._end_line()
+        own = self._named_but_own()
+        self.lines = [(text, article) if named in own else ("", 0) for text, article, named in self._found]
+
+    def _named_but_own(self) -> set[int]:
+        """The page and those of its named elements that hold most of its text and of its articles."""
+        text, in_articles = [0] * len(self._around), [0] * len(self._around)
+        for line, article, named in self._found:
+            text[named] += len(line)
+            in_articles[named] += len(line) if article else 0
+        for named in range(len(self._around) - 1, 0, -1):
+            text[self._around[named]] += text[named]
+            in_articles[self._around[named]] += in_articles[named]
+        own = {0}
+        for named in range(1, len(self._around)):
+            if self._around[named] in own and 2 * text[named] > text[0] and 2 * in_articles[named] >= in_articles[0]:
+                own.add(named)
+        return own
 
     def _end_line(self) -> None:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
             self._pieces.clear()
             if text:
-                self.lines.append(("", 0) if self._state in (OTHER_TEXT, IN_FORM) else (text, self._state or 0))
+                own = self._state not in (OTHER_TEXT, IN_FORM)
+                self._found.append((text, self._state or 0, self._named) if own else ("", 0, 0))
 
     def handle_starttag(self, tag, attrs):
         attributes = dict(attrs)
-        state = self._state
+        state, named = self._state, self._named
         in_article = state is not None and state > 0
-        if marks_other_text(tag, attributes) or tag == "header" and not in_article:
+        words = name_words(attributes) if tag not in ("html", "body") else set()
+        if (marks_other_text(tag, attributes) or not COMMENT_NAMES.isdisjoint(words)
+                or tag == "header" and not in_article):
             # Some sites wrap the whole page in a form, so an article in one still counts.
             state = IN_FORM if tag == "form" and state != OTHER_TEXT else OTHER_TEXT
         elif tag == "main" and not in_article or tag == "article" and state in (None, IN_FORM):
             self._articles += 1
             state = self._articles
-        if tag in BLOCKS or state != self._state:
+        if not NOT_CONTENT_NAMES.isdisjoint(words) and tag not in VOID:
+            self._around.append(named)
+            named = len(self._around) - 1
+        elif tag == "main" and not in_article:
+            named = 0
+        if tag in BLOCKS or (state, named) != (self._state, self._named):
             self._end_line()
         elif tag in ("br", "td", "th"):
             self._pieces.append(" ")
         if tag not in VOID:
-            self._open.append((tag, self._state))
+            self._open.append((tag, self._state, self._named))
             self._count[tag] += 1
-            self._state = state
+            self._state, self._named = state, named
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -106,11 +140,11 @@ class PageLines(HTMLParser):
         if not self._count[tag]:
             return
         while True:
-            name, before = self._open.pop()
+            name, *before = self._open.pop()
             self._count[name] -= 1
-            if before != self._state:
+            if before != [self._state, self._named]:
                 self._end_line()
-                self._state = before
+                self._state, self._named = before
             if name == tag:
                 return
 

@@ -94,16 +94,19 @@ _DOT = r"(?:\s{0,3}[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s{0,3}|\s{1,3}dot\s{1,3})"
 _TOKEN = rf"(?:[0-9]+|{'|'.join(sorted(DIGIT_WORDS, key=len, reverse=True))})"
 _SPELLED = re.compile(rf"(?<!\w)(?:plus[ -])?{_TOKEN}(?:(?:[ -]|{_DOT}){_TOKEN}){{3,}}(?!\w)", re.I)
 _SPELLED_PART = re.compile(rf"(?P<dot>{_DOT})|(?P<gap>[ -])|(?P<token>[0-9]+|[^\W\d_]+)", re.I)
-_LABEL = r"[A-Za-z0-9-]{1,63}"
+#: A domain has 127 labels at most, two of which the patterns below name themselves.
+_LABEL, _MORE_LABELS = r"[A-Za-z0-9-]{1,63}", "{0,125}"
+#: Longest stretch that a name's 64 characters take when half of them are dots written as " (dot) ".
+_NAME_REACH = 32 * 8
 _BRACKETED_AT = re.compile(
     rf"\s{{0,3}}[(\[{{<]\s?(?:at|@)\s?[)\]}}>]\s{{0,3}}(?={_LABEL}(?:(?:\.|{_DOT}){_LABEL})+)", re.I)
 _SPOKEN_AT = re.compile(
-    rf"\s{{1,3}}(?:at|@)\s{{1,3}}(?={_LABEL}(?:{_DOT}{_LABEL}){{0,4}}{_DOT}"
+    rf"\s{{1,3}}(?:at|@)\s{{1,3}}(?={_LABEL}(?:(?:\.|{_DOT}){_LABEL}){_MORE_LABELS}{_DOT}"
     rf"(?:{'|'.join(COMMON_ENDINGS.split())})(?!\w))", re.I)
 #: The sign itself is no word of a sentence, so any last label of letters will do.
-_SPACED_AT = re.compile(rf"\s{{1,3}}@\s{{1,3}}(?={_LABEL}(?:(?:\.|{_DOT}){_LABEL}){{0,4}}\.[A-Za-z]{{2,63}}(?!\w))", re.I)
+_SPACED_AT = re.compile(rf"\s{{1,3}}@\s{{1,3}}(?={_LABEL}(?:(?:\.|{_DOT}){_LABEL}){_MORE_LABELS}\.[A-Za-z]{{2,63}}(?!\w))", re.I)
 _DOTTED_DOMAIN = re.compile(rf"{_LABEL}(?:(?:\.|{_DOT}){_LABEL})+", re.I)
-_DOTTED_NAME = re.compile(rf"[A-Za-z0-9._%+-]+(?:{_DOT}[A-Za-z0-9._%+-]+){{0,3}}\Z", re.I)
+_DOTTED_NAME = re.compile(rf"[A-Za-z0-9._%+-]+(?:{_DOT}[A-Za-z0-9._%+-]+)*\Z", re.I)
 _DOT_SIGN = re.compile(_DOT, re.I)
 
 # Cheap tests that let most texts skip the patterns above.
@@ -146,7 +149,7 @@ def write_signs(text: str) -> Iterator[Edit]:
     free = 0
     marks = sorted({m.span() for p in (_BRACKETED_AT, _SPOKEN_AT, _SPACED_AT) for m in p.finditer(text)})
     for start, end in marks:
-        window = max(free, start - 100)  # a name has 64 characters at most
+        window = max(free, start - _NAME_REACH)
         name = _DOTTED_NAME.search(text, window, start)
         if start < free or not name:
             continue

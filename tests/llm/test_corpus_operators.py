@@ -6,12 +6,14 @@ All texts, identifiers and pages here are made up for the tests.
 import hashlib
 import json
 import os
+import random
 import re
 import struct
 import zlib
 from array import array
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -200,6 +202,8 @@ def test_disguised_identifiers_map_back_to_the_source(text, hidden):
     ("card 4111 1111 1111 111 o\u200bne", "card [CARD]"),
     ("mail ada @ host.example now", "mail [EMAIL] now"),
     ("lunch @ 12.30, or look at host.example", "lunch @ 12.30, or look at host.example"),
+    ("mail a dot b dot c dot d dot e (at) host dot org now", "mail [EMAIL] now"),
+    ("mail ada at a dot b dot c dot d dot e dot f dot g dot org now", "mail [EMAIL] now"),
 ])
 def test_single_spelled_digits_and_spaced_signs(text, masked):
     assert personal_data.masked(text) == masked
@@ -218,12 +222,12 @@ def test_personal_data_leaves_clean_text_alone(documents):
 def test_benchmark_items_are_found_when_edited(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew dark coffee at dawn"
     edited = item.replace("brown", "red").replace("seven", "eight")
-    rows = [(1, f"before {item} after"), (2, f"{LONG} {edited.upper()}!"), (3, "the quick dog"), (4, None), (4, item)]
+    rows = [(1, f"before {item} after"), (2, f"{LONG} {edited.upper()}!"), (3, "the quick dog"), (4, None), (4, item), (5, "It was too short.")]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "too short")], "item_id long, text string")
     found = contamination.find_contamination(texts, items).collect()
-    assert sorted((row.doc_id, row.item_id) for row in found) == [(1, 7), (2, 7), (4, 7)]
-    assert {row.doc_id: row.score == 1 for row in found} == {1: True, 2: False, 4: True}
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(1, 7), (2, 7), (4, 7), (5, 9)]
+    assert {row.doc_id: row.score == 1 for row in found} == {1: True, 2: False, 4: True, 5: True}
     assert sorted(row.doc_id for row in contamination.drop_contaminated(texts, items).collect()) == [3, 4]
 
 
@@ -236,6 +240,37 @@ def test_benchmark_items_are_found_where_only_an_edited_copy_exists(spark):
     assert [(row.doc_id, row.item_id, row.score, row.end_word) for row in found] == [(1, 7, (2 * 32 - 7) / 80, 39)]
 
 
+def test_every_edited_copy_that_scores_enough_is_found():
+    """Against an alignment of each item with the whole text, over copies with words replaced, left out and put in."""
+    rnd = random.Random(3)
+    items = [(i, [f"w{rnd.randrange(400)}".encode() for _ in range(rnd.randrange(12, 40))]) for i in range(60)]
+    index, found, expected = contamination.ItemIndex(items), 0, 0
+    for share in (0.1, 0.2, 0.3, 0.35):
+        for item_id, words in items:
+            edits = ([], [b"new"], [b"w7", b"new"])
+            text = [b"before", *(w for word in words for w in (rnd.choice(edits) if rnd.random() < share else [word])), b"after"]
+            numbers = np.array([index.numbers.get(word, 0) for word in text])
+            if contamination.aligned(index.items[item_id][1], numbers)[0] >= 0.5:
+                expected += 1
+                found += item_id in {match[0] for match in index.matches(b" ".join(text).decode(), 0.5)}
+    assert expected > 150 and found >= 0.98 * expected
+
+
+def test_every_third_word_replaced_leaves_no_three_in_a_row_but_is_found():
+    words = [f"word{i}".encode() for i in range(31)]
+    text = " ".join("new" if i % 3 == 2 else f"word{i}" for i in range(31))
+    assert [match[0] for match in contamination.ItemIndex([(7, words)]).matches(text, 0.5)] == [7]
+
+
+def test_short_items_and_a_phrase_that_many_items_share():
+    phrase = "which of the following is true about"
+    items = [(i, f"{phrase} {' '.join(f'u{i}x{k}' for k in range(9))}".encode().split()) for i in range(300)]
+    index = contamination.ItemIndex([*items, (900, [b"forty", b"two"]), (901, [b"xyzzy"])])
+    assert list(index.matches(f"so {phrase} cats", 0.5)) == []
+    text = f"{phrase} {' '.join(f'u5x{k}' for k in range(9))} is forty two, not two forty. xyzzy"
+    assert {match[:2] for match in index.matches(text, 0.5)} == {(5, 1.0), (900, 1.0), (901, 1.0)}
+
+
 def test_url_rules_and_reputation(spark):
     urls = {1: "https://Shop.example.com/en/1?x", 2: "http://www.example.com/en/", 3: "http://a.net/es/#t", 4: None,
             5: "no scheme", 6: "http://spam.org/a", 7: "http://good.org/b://c", 8: "http://x.com"}
@@ -269,6 +304,21 @@ def test_an_article_element_alone_does_not_decide():
     assert main_text.main_text(f"<form><p>Menu</p><article>{story}</article></form>") == text
 
 
+@pytest.mark.parametrize("frame", [
+    '<div class="layout-right-sidebar">{}</div>', '<div class="page comments-open">{}</div>',
+    '<article class="post share-enabled">{}</article>', '<div class="sidebar-right"><article>{}</article></div>',
+    '<div id="social">{}</div>'])
+def test_class_names_do_not_remove_the_article(frame):
+    story = [f"Paragraph {i} of the story, long enough to be one." for i in range(6)]
+    html = "".join(f"<p>{line}</p>" for line in story) + "<div class=sidebar><p>More from this author</p></div>"
+    comments = "<div class=comments>" + "<p>I liked this story a lot, thank you for it</p>" * 9 + "</div>"
+    assert main_text.main_text(f"<nav>Home</nav>{frame.format(html)}{comments}") == "\n".join(story)
+
+
+def test_tags_that_never_end_take_time_in_proportion():
+    assert main_text.main_text("<p>One line of text</p>" + "<a " * 200_000) == "One line of text"
+
+
 def test_license_templates_are_found_exactly(documents, spark):
     index = license_scan.TemplateIndex(license_scan.TEMPLATES, {}, 0.8)
     for label, notice in license_scan.TEMPLATES.items():
