@@ -3,12 +3,15 @@
 A document is kept if no rule rejects it. The rules are independent, so their
 order changes only the cost: a bounded sample is timed, and the rule that
 rejects most documents per second spent comes first. A document stops at the
-first rule that rejects it, and a measure that several rules use is taken once.
+first rule that rejects it, so the costly ones (compressing the text, looking at
+each character) only see what the others let pass. A measure that several rules
+use is taken once.
 """
 
 from __future__ import annotations
 
 import time
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -69,6 +72,16 @@ class Measured:
                 covered = start + 3
         return total
 
+    @cached_property
+    def n_letters(self) -> int:
+        return sum(map(str.isalpha, self.text))
+
+    @cached_property
+    def compressed_share(self) -> float:
+        """Size after compression over size before; prose takes 0.3 to 0.5, text that repeats itself far less."""
+        data = self.text.encode()
+        return len(zlib.compress(data, 1)) / max(1, len(data))
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -86,17 +99,21 @@ RULES = (
     Rule("symbols", lambda m: 100 * m.n_symbols > 10 * m.n_words),
     Rule("repeated_lines", lambda m: 3 * m.n_dup_lines > 2 * len(m.lines)),
     Rule("word_length", lambda m: not 2 * m.n_words <= m.word_chars <= 20 * m.n_words),
+    Rule("few_letters", lambda m: 10 * m.n_letters < 4 * m.word_chars),
+    Rule("repeats_itself", lambda m: m.compressed_share < 0.12),
 )
 
 
 def cheapest_first(documents: DataFrame, rules: Sequence[Rule] = RULES,
-                   sample_rows: int = 500) -> list[Rule]:
+                   sample_rows: int = 500, sample_chars: int = 50_000) -> list[Rule]:
     """The rules by documents rejected per second of work, most first.
 
-    Timed on at most ``sample_rows`` texts. Every text is measured anew for
-    each rule, so no rule profits from another's work.
+    Timed on at most ``sample_rows`` texts of at most ``sample_chars`` characters,
+    drawn at random from ten times as many rows. Every text is measured anew
+    for each rule, so no rule profits from another's work.
     """
-    texts = [row.text for row in documents.select("text").limit(sample_rows).collect()]
+    short = documents.select("text").where(F.length("text") <= sample_chars)
+    texts = [row.text for row in short.sample(0.1, seed=1).limit(sample_rows).collect()]
 
     def rejected_per_second(rule: Rule) -> float:
         began = time.perf_counter()
@@ -130,7 +147,7 @@ def judge(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept``; other columns are ignored. Measures
-    are reported for all rows, so the cascade only spares later rules.
+    are reported for all rows, so the cascade spares only rules with measures of their own.
     """
     others = [rule for rule in cheapest_first(documents, rules) if rule not in BASE_RULES]
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -15,6 +15,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lookupforge.llm import (bpe, contamination, license_scan, main_text, near_duplicates, personal_data, quality,
@@ -177,6 +178,40 @@ def test_quality_measures_and_verdicts(documents):
     assert quality.keep_good(documents).count() == sum(row.kept for row in verdicts)
 
 
+def brute_force_measures(text):
+    """Words, characters in them, symbols, repeated lines and repeated words by their definitions."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [words[i:i + 3] for i in range(len(words) - 2)]
+    repeated = {k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(i, i + 3)}
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+            sum(line in lines[:i] for i, line in enumerate(lines)), len(repeated))
+
+
+def test_quality_measures_equal_brute_force():
+    rnd = random.Random(5)
+    for _ in range(300):
+        text = "".join(rnd.choice(["a", "b", "é", " ", " ", "\n", "\t", "\r", "\x0b", "\x0c", "#", "\u00a0", "\x1c", "$"])
+                       for _ in range(rnd.randrange(60)))
+        m = quality.Measured(text)
+        assert (m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words) == brute_force_measures(text)
+
+
+def test_costly_rules_only_see_what_others_let_pass(documents):
+    def costly(m):
+        if m.n_words < 50:
+            raise AssertionError("a text that was already rejected")
+        return False
+
+    rules = (quality.Rule("few_words", lambda m: m.n_words < 50), quality.Rule("costly", costly))
+    assert documents.where(quality.passes(F.col("text"), rules)).count() == sum(len((t or "").split()) >= 50 for t in TEXTS)
+    by_name = {rule.name: rule for rule in quality.RULES}
+    numbered = " ".join(f"{i}-{i * i}" for i in range(200))
+    loop = "".join(f"The same long sentence with hardly a change in it, number {i % 3}.\n" for i in range(400))
+    assert by_name["few_letters"].rejects(quality.Measured(numbered)) and by_name["repeats_itself"].rejects(quality.Measured(loop))
+    assert not any(by_name[name].rejects(quality.Measured(EDITED)) for name in ("few_letters", "repeats_itself"))
+
+
 def test_quality_verdicts_agree_with_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality is not null")
     judged = quality.judge(spark.read.parquet(f"{sf001}/documents.parquet")).join(labels, "doc_id")
