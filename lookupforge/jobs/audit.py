@@ -13,7 +13,7 @@ from lookupforge.operators import profiling as pr
 from lookupforge.operators import quality as q
 from lookupforge.operators.assemble import assemble, build_domains, build_lookup, in_scope_keys, prune_to_scope
 from lookupforge.operators import domains as dsql
-from lookupforge.operators.domains import latest_scans, orders_domain
+from lookupforge.operators.domains import customer_attributes_domain, latest_scans, orders_domain
 from lookupforge.operators.history import linked_clusters, validity_history, version_diff
 from lookupforge.plans.backfill import order_lookups_by_run_date
 from lookupforge.plans.buckets import BucketedTable
@@ -238,8 +238,14 @@ def approx_top_products(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def sample_lookup_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """A repeatable one-percent sample of the lookup per loyalty tier."""
-    lookup = _lookup_with_flags(spark, feed_dir).select("order_id", "loyalty_tier")
+    """A repeatable one-percent sample of the lookup per loyalty tier.
+
+    The lookup has a row for each order in scope, so orders and customers suffice.
+    """
+    feeds = division_feeds(spark, feed_dir, ORDER_DIVISION)
+    tiers = customer_attributes_domain(feeds["customer_feed"], NIGHTLY).select("customer_id", "loyalty_tier")
+    orders = orders_domain(feeds["order_feed"], NIGHTLY).select("order_id", "customer_id")
+    lookup = checkpointed(orders.join(tiers, "customer_id", "left").select("order_id", "loyalty_tier"))
     return an.stratified_sample(lookup, "loyalty_tier", "order_id", 0.01, seed=20260930)
 
 

@@ -10,6 +10,7 @@ from lookupforge.operators import models as m
 from lookupforge.operators.assemble import build_lookup
 from lookupforge.operators.domains import customer_attributes_domain, latest_scans, orders_domain
 from lookupforge.plans.divisions import CUSTOMER_DIVISION, ORDER_DIVISION
+from lookupforge.session import checkpointed
 from lookupforge.spec import NIGHTLY
 
 
@@ -21,14 +22,16 @@ def _facts(feeds) -> DataFrame:
 def delivery_time_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Predicted versus actual days to deliver for held-out orders."""
     feeds = division_feeds(spark, feed_dir, ORDER_DIVISION)
-    return m.delivery_time_model(latest_scans(feeds["shipment_scans"]), _facts(feeds))
+    scans = latest_scans(feeds["shipment_scans"])
+    known = {**feeds, "order_feed": m.versions_at_hand_over(feeds["order_feed"], scans)}
+    return m.delivery_time_model(scans, checkpointed(_facts(known)))
 
 
 def ticket_risk_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Ticket risk of held-out shipped orders."""
     feeds = division_feeds(spark, feed_dir, ORDER_DIVISION)
     tickets = feeds["support_tickets"].where(F.col("order_id").isNotNull())
-    return m.ticket_risk_model(m.scan_features(feeds["shipment_scans"]), _facts(feeds), tickets)
+    return m.ticket_risk_model(m.scan_features(feeds["shipment_scans"]), checkpointed(_facts(feeds)), tickets)
 
 
 def order_amount_anomaly(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from lookupforge.plans.divisions import (CUSTOMER_LOOKUP_SQL, DIVISIONS, ORDER_D
 from lookupforge.plans.serve import point_lookup as probe_one
 from lookupforge.plans.serve import secondary_lookup
 from lookupforge.plans.store import VersionStore
-from lookupforge.session import fresh_folder
+from lookupforge.session import fresh_folder, separate_session
 from lookupforge.sources.feeds import Delivery, read_feed
 from lookupforge.spec import NIGHTLY, RefreshRefused, nightly_for
 
@@ -141,14 +141,17 @@ def history_backfill_snapshots(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def phase_entry_points(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Preflight, build and serve as separate calls sharing a run id; serve twice."""
-    root = fresh_folder(spark, "phases")
-    feeds = division_feeds(spark, feed_dir, ORDER_DIVISION)
-    paths = rf.Paths(root, ORDER_DIVISION)
-    rf.preflight(spark, ORDER_DIVISION, feeds, NIGHTLY)
-    built = rf.build(spark, ORDER_DIVISION, feeds, NIGHTLY, paths)
-    served = rf.serve(spark, ORDER_DIVISION, NIGHTLY, paths)
-    again = rf.serve(spark, ORDER_DIVISION, NIGHTLY, paths)
+    """Preflight, build and serve, each in a session of its own; serve twice.
+
+    The phases share only the run id and the paths.
+    """
+    paths = rf.Paths(fresh_folder(spark, "phases"), ORDER_DIVISION)
+    session = separate_session(spark)
+    rf.preflight(session, ORDER_DIVISION, division_feeds(session, feed_dir, ORDER_DIVISION), NIGHTLY)
+    session = separate_session(spark)
+    built = rf.build(session, ORDER_DIVISION, division_feeds(session, feed_dir, ORDER_DIVISION), NIGHTLY, paths)
+    served = rf.serve(separate_session(spark), ORDER_DIVISION, NIGHTLY, paths)
+    again = rf.serve(separate_session(spark), ORDER_DIVISION, NIGHTLY, paths)
     if again.version != served.version:
         raise RuntimeError("serve published twice for one run id")
     rows = [("preflight", "ok", None), ("build", "ok", built.built_rows),

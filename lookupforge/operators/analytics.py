@@ -120,23 +120,30 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.01) -> Data
             .select(column, F.col("_lines").alias("approx_lines"), share.alias("share")))
 
 
+#: Equal ranges of draws that a stratum's rows fall into.
+DRAW_RANGES = 65_536
+
+
 def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float,
                       seed: int) -> DataFrame:
-    """A repeatable Bernoulli sample per stratum, with at least one row each.
+    """A repeatable sample of exactly ``fraction`` of each stratum, rounded, and at least one row.
 
-    Each row draws a uniform number from a hash of its key and the seed and
-    is kept below ``fraction``, so every row of a stratum has the same
-    chance. A stratum left empty keeps its row with the smallest draw. No
-    stratum is gathered in one task: only one small aggregate per stratum.
+    Each row draws a uniform number from a hash of its key and the seed, and the
+    smallest draws of a stratum are kept, so every row of it has the same chance.
+    Rows are only counted per range of draws; just the range in which the last
+    sampled row lies is ordered, so no stratum is gathered in one task. NULL is a
+    stratum of its own. ``df`` is read twice.
     """
-    draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(2 ** 61 - 1))
-            / F.lit(float(2 ** 61 - 1)))
-    drawn = df.withColumn("_draw", draw)
-    kept = drawn.where(F.col("_draw") < F.lit(fraction))
-    per_stratum = drawn.groupBy(stratum).agg(
-        F.count_if(F.col("_draw") < F.lit(fraction)).alias("_kept"),
-        F.min_by(F.col(key), F.col("_draw")).alias("_first"))
-    fallback = (per_stratum.where(F.col("_kept") == 0)
-                .select(F.col("_first").alias(key)))
-    extra = drawn.join(fallback, key, "left_semi")
-    return kept.unionByName(extra).drop("_draw")
+    drawn = (df.withColumn("_draw", F.xxhash64(F.lit(seed), F.col(key)))
+             .withColumn("_range", F.pmod("_draw", F.lit(DRAW_RANGES))))
+    whole = Window.partitionBy("_stratum")
+    sizes = (drawn.groupBy(F.col(stratum).alias("_stratum"), F.col("_range").alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_through", F.sum("_n").over(whole.orderBy("_r")))
+             .withColumn("_wanted", F.greatest(F.lit(1), F.round(F.sum("_n").over(whole) * fraction).cast("long")))
+             .withColumn("_left", F.col("_wanted") - F.col("_through") + F.col("_n"))
+             .where(F.col("_left") > 0).select("_stratum", "_r", "_n", "_left"))
+    rows = drawn.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum")) & (F.col("_range") == F.col("_r")))
+    last = rows.where(F.col("_left") < F.col("_n")).withColumn(
+        "_place", F.row_number().over(Window.partitionBy("_stratum", "_r").orderBy("_draw", key)))
+    return (rows.where(F.col("_left") >= F.col("_n")).select(*df.columns)
+            .unionByName(last.where(F.col("_place") <= F.col("_left")).select(*df.columns)))

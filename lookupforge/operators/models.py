@@ -23,6 +23,13 @@ def held_out() -> F.Column:
     return F.col("order_id").endswith("0")
 
 
+def versions_at_hand_over(order_feed: DataFrame, latest_scans: DataFrame) -> DataFrame:
+    """Order versions recorded until the end of the day on which the carrier took the order over."""
+    handed_over = latest_scans.where(F.col("ship_date").isNotNull()).select("order_id", "ship_date")
+    return (order_feed.join(handed_over, "order_id")
+            .where(F.to_date("updated_at") <= F.col("ship_date")).select(*order_feed.columns))
+
+
 def order_facts(order_feed: DataFrame, order_lines: DataFrame,
                 customer_latest: DataFrame) -> DataFrame:
     """Per order: latest version's total and dates, line figures, customer tier."""

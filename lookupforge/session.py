@@ -32,6 +32,15 @@ def build_session(master: str | None = None, app_name: str = "lookupforge",
     return builder.getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that knows none of the other's views and tables in memory."""
+    session = spark.newSession()
+    for key in DEFAULT_CONF:
+        if key.startswith("spark.sql.") and (value := spark.conf.get(key, None)) is not None:
+            session.conf.set(key, value)
+    return session
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 

@@ -1,10 +1,14 @@
 """Queries without an exact result, checked against brute force or stated bounds."""
 
 import math
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lookupforge.jobs import audit, build, models
+from lookupforge.operators import analytics
+from lookupforge.operators.models import versions_at_hand_over
 from lookupforge.plans.divisions import ORDER_LOOKUP_SQL
 from lookupforge.operators.domains import ORDERS_DOMAIN_SQL
 from tests.compare import duck
@@ -67,7 +71,29 @@ def test_stratified_sample_bounds(spark, sf001, con):
     assert len({r.order_id for r in first}) == len(first)
     for tier, n in strata.items():
         k = sum(1 for r in first if r.loyalty_tier == tier)
-        assert k >= 1 and abs(k - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+        assert k == max(1, round(0.01 * n))
+
+
+def test_stratified_sample_is_exact_and_even(spark):
+    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id % 4 < 2 THEN 'big' WHEN id % 4 = 2 THEN 'mid' END AS tier",
+                                          "1 AS _draws").where("tier IS NOT NULL OR id < 40")
+    sample = analytics.stratified_sample(rows, "tier", "id", 0.05, seed=1)
+    assert sample.columns == rows.columns
+    drawn = {row.tier: row for row in sample.groupBy("tier").agg(F.count("*").alias("n"), F.avg("id").alias("mean")).collect()}
+    assert {tier: row.n for tier, row in drawn.items()} == {"big": 500, "mid": 250, None: 1}
+    assert abs(drawn["big"].mean - 10_000) < 1_200
+    assert analytics.stratified_sample(rows.limit(0), "tier", "id", 0.05, seed=1).count() == 0
+
+
+def test_later_order_versions_are_unknown_at_hand_over(spark):
+    day = date(2026, 5, 4)
+    orders = spark.createDataFrame(
+        [("a", 1.0, datetime(2026, 5, 4, 23, 59)), ("a", 2.0, datetime(2026, 5, 5)), ("a", 3.0, None),
+         ("b", 4.0, datetime(2026, 5, 1)), (None, 5.0, datetime(2026, 5, 1))],
+        "order_id string, total_amount double, updated_at timestamp_ntz")
+    scans = spark.createDataFrame([("a", day), ("b", None), (None, day)], "order_id string, ship_date date")
+    known = versions_at_hand_over(orders, scans)
+    assert known.columns == orders.columns and [row.total_amount for row in known.collect()] == [1.0]
 
 
 def test_identity_clusters_match_union_find(spark, sf001, con):
