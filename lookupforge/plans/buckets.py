@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,11 +81,15 @@ class BucketedTable:
         manifest = self.manifest()
         return self.read(manifest, self._buckets_of(keys, manifest)).join(keys.select(self.key), self.key, "left_semi")
 
-    def _commit(self, rows: DataFrame, run_id: str, before: Manifest, rewritten: set[str]) -> Manifest:
-        """Writes ``rows`` as the new content of the ``rewritten`` buckets and makes them current together."""
+    def _dealt(self, rows: DataFrame, manifest: Manifest) -> DataFrame:
+        """``rows`` with their ``bucket``, each bucket in one partition."""
+        return rows.select(*self.schema.fieldNames(), self.bucket(manifest).alias("bucket")).repartition("bucket")
+
+    def _commit(self, dealt: DataFrame, run_id: str, before: Manifest, rewritten: set[str]) -> Manifest:
+        """Writes ``dealt`` as the new content of the ``rewritten`` buckets and makes them current together."""
         write = uuid.uuid4().hex[:12]
-        (rows.select(*self.schema.fieldNames(), self.bucket(before).alias("bucket")).repartition("bucket")
-         .sortWithinPartitions("bucket", self.key).write.partitionBy("bucket").parquet(f"{self.root}/data/write={write}"))
+        (dealt.select(*self.schema.fieldNames(), "bucket").sortWithinPartitions("bucket", self.key)
+         .write.partitionBy("bucket").parquet(f"{self.root}/data/write={write}"))
         written = [name.partition("=")[2] for name in fsio.names(self.spark, f"{self.root}/data/write={write}")
                    if name.startswith("bucket=")]
         _WRITTEN_HERE.update(self.folder(write, bucket) for bucket in written)
@@ -104,7 +109,8 @@ class BucketedTable:
     def replace(self, rows: DataFrame, run_id: str) -> Manifest:
         """Replaces the whole table, once per ``run_id``."""
         before = self.manifest()
-        return before if self.applied(run_id) else self._commit(rows, run_id, before, set(before.held_by))
+        return before if self.applied(run_id) else self._commit(self._dealt(rows, before), run_id, before,
+                                                                     set(before.held_by))
 
     def upsert(self, rows: DataFrame, touched: DataFrame, run_id: str) -> Manifest:
         """Replaces the rows of all ``touched`` keys by ``rows``, once per ``run_id``.
@@ -119,4 +125,20 @@ class BucketedTable:
         keys = touched.select(self.key).where(F.col(self.key).isNotNull()).distinct()
         rewritten = self._buckets_of(keys, before)
         kept = self.read(before, rewritten).join(keys, self.key, "left_anti")
-        return self._commit(kept.unionByName(rows.select(self.schema.fieldNames())), run_id, before, rewritten)
+        rows = kept.unionByName(rows.select(self.schema.fieldNames()))
+        return self._commit(self._dealt(rows, before), run_id, before, rewritten)
+
+    def merge(self, rows: DataFrame, merged: Callable[[DataFrame], DataFrame], run_id: str) -> Manifest:
+        """Adds ``rows`` to those there and lets ``merged`` make each key's rows one state, once per ``run_id``.
+
+        ``merged`` gets whole buckets, so it must leave alone what is merged already. If it
+        groups by ``bucket`` and the key, old and new rows are shuffled only once.
+        Rows without a key are left out.
+        """
+        before = self.manifest()
+        if self.applied(run_id):
+            return before
+        rows = rows.select(self.schema.fieldNames()).where(F.col(self.key).isNotNull())
+        rewritten = self._buckets_of(rows, before)
+        together = self.read(before, rewritten).unionByName(rows)
+        return self._commit(merged(self._dealt(together, before)), run_id, before, rewritten)

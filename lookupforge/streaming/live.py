@@ -33,7 +33,7 @@ from lookupforge.streaming.state import read_stream, run_to_end
 
 @dataclass(frozen=True)
 class DomainState:
-    """How a feed's rows become state and how states of a key are merged, in any order and grouping."""
+    """How a feed's rows become state and how a bucket's states of a key are merged, in any order and grouping."""
 
     domain: str
     key: str
@@ -44,7 +44,7 @@ class DomainState:
 
 
 def _latest(key: str, *order: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: latest_per_key(rows, [key], [F.col(name).desc_nulls_last() for name in order])
+    return lambda rows: latest_per_key(rows, ["bucket", key], [F.col(name).desc_nulls_last() for name in order])
 
 
 def _line_state(lines: DataFrame, ctx: RunContext) -> DataFrame:
@@ -54,7 +54,7 @@ def _line_state(lines: DataFrame, ctx: RunContext) -> DataFrame:
 
 
 def _merge_lines(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_id").agg(
+    return rows.groupBy("bucket", "order_id").agg(
         F.sum("item_count").alias("item_count"), F.sum("total_quantity").alias("total_quantity"),
         F.array_distinct(F.flatten(F.collect_set("products"))).alias("products"))
 
@@ -65,7 +65,7 @@ def _ticket_state(tickets: DataFrame, ctx: RunContext) -> DataFrame:
 
 
 def _merge_tickets(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_id").agg(F.sum("open_ticket_count").alias("open_ticket_count"),
+    return rows.groupBy("bucket", "order_id").agg(F.sum("open_ticket_count").alias("open_ticket_count"),
                                         F.max("last_ticket_date").alias("last_ticket_date"))
 
 
@@ -103,16 +103,12 @@ class LiveLookup:
         self.orders_of = table("orders_of_customer", "customer_id", "customer_id string, order_id string")
 
     def _merge(self, feed: str, rows: DataFrame, run_id: str) -> None:
-        state, table = STATES[feed], self.states[feed]
-        rows = state.prepare(rows, self.ctx).where(F.col(state.key).isNotNull())
-        keys = rows.select(state.key).distinct()
-        table.upsert(state.merge(table.rows_of(keys).unionByName(rows)), keys, run_id)
+        state = STATES[feed]
+        self.states[feed].merge(state.prepare(rows, self.ctx), state.merge, run_id)
 
     def _index(self, orders: DataFrame, run_id: str) -> None:
         """Remembers which orders ever named a customer; one that no longer does is harmless."""
-        named = orders.where("customer_id IS NOT NULL AND order_id IS NOT NULL").select("customer_id", "order_id")
-        customers = named.select("customer_id").distinct()
-        self.orders_of.upsert(self.orders_of.rows_of(customers).unionByName(named).distinct(), customers, run_id)
+        self.orders_of.merge(orders.where("order_id IS NOT NULL"), DataFrame.distinct, run_id)
 
     def apply(self, feeds: Mapping[str, DataFrame], run_id: str) -> None:
         """Takes in rows of any of the feeds; readers see the result at once."""

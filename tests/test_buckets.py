@@ -3,6 +3,8 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lookupforge.operators.assemble import build_lookup
 from lookupforge.plans import fsio
@@ -12,6 +14,7 @@ from lookupforge.plans.increments import VALUE_COLUMNS, advance_run_date, apply_
 from lookupforge.session import fresh_folder
 from lookupforge.sources.feeds import ORDER_FEED
 from lookupforge.spec import RunContext
+from lookupforge.streaming.live import STATES
 from tests.compare import rows
 from tests.fixtures import d, edge_feeds, ts
 
@@ -89,3 +92,24 @@ def test_advancing_the_run_date_drops_what_left_the_window(spark, lookup):
     stamps = {row.order_id: row._loaded_at.day for row in lookup.read().collect()}
     assert stamps == {"A": 29, "B": 29, "D": 30, "E": 29}
     assert sum(after.held_by.get(bucket) != write for bucket, write in before.held_by.items()) <= 2
+
+
+def test_merging_adds_up_per_key_once_per_run(spark):
+    table = BucketedTable(spark, fresh_folder(spark, "test-merge"), "id", StructType.fromDDL(SCHEMA), buckets=4)
+
+    def summed(rows):
+        return rows.groupBy("bucket", "id").agg(F.sum("value").alias("value"))
+
+    for run_id, rows in (("a", [("k1", 1), ("k2", 2), ("k1", 3)]), ("b", [("k1", 10), (None, 5)]), ("b", [("k2", 99)])):
+        table.merge(spark.createDataFrame(rows, SCHEMA), summed, run_id)
+    assert sorted(map(tuple, table.read().collect())) == [("k1", 14), ("k2", 2)]
+
+
+@pytest.mark.parametrize("feed", sorted(STATES))
+def test_live_state_is_shuffled_once_to_take_in_new_rows(spark, feed, monkeypatch):
+    state, plans = STATES[feed], []
+    schema = StructType.fromDDL(state.schema) if isinstance(state.schema, str) else state.schema
+    table = BucketedTable(spark, fresh_folder(spark, "test-merge"), state.key, schema)
+    monkeypatch.setattr(table, "_commit", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    table.merge(spark.createDataFrame([], schema), state.merge, "a")
+    assert plans[0].count("Exchange ") == 1
