@@ -4,15 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, ShortType, StringType, StructField,
                                StructType, TimestampNTZType, TimestampType)
 
 from lookupforge.sources.feeds import type_name
 
 
-def _infer(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV and infer column types.
+def breaks_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a field holds a line break, or a line holds nothing but white space.
+
+    Such text is only read right file by file, each by one task; all other text can be split
+    at its lines. A line that ends inside a quoted field has an odd number of quotes, since
+    quotes within fields are doubled.
+    """
+    line = F.rtrim(F.col("value"), F.lit("\r"))
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    odd = (quotes % 2 == 1) | F.contains(line, F.lit("\r")) | line.rlike(r"^[\x00-\x20]+\z")
+    return not spark.read.option("lineSep", "\n").text(path).where(odd).isEmpty()
+
+
+def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
+    return (spark.read.option("header", True).option("multiLine", whole_files).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .option("nanValue", "NaN"))
+
+
+def _infer(spark: SparkSession, path: str, whole_files: bool) -> StructType:
+    """Infer the column types of headed CSV.
 
     Whole numbers become integers, numbers with a fraction or ``NaN``
     doubles, ``yyyy-MM-dd`` dates and ``yyyy-MM-dd HH:mm:ss[.ffffff]``
@@ -20,22 +41,13 @@ def _infer(spark: SparkSession, path: str) -> DataFrame:
     leading spaces are kept. Inference scans the data once; pass a schema
     (``read_csv``) on hot paths.
     """
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("multiLine", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("preferDate", True).option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .option("nanValue", "NaN")
-            .csv(path))
+    reader = _reader(spark, whole_files).option("inferSchema", True).option("preferDate", True)
+    return widened(reader.csv(path).schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV with a declared schema (no inference pass)."""
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .option("nanValue", "NaN").csv(path))
+    return _reader(spark, breaks_lines(spark, path)).schema(schema).csv(path)
 
 
 def widened(schema: StructType) -> StructType:
@@ -51,12 +63,13 @@ def widened(schema: StructType) -> StructType:
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
-    return widened(_infer(spark, path).schema)
+    return _infer(spark, path, breaks_lines(spark, path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Infer the schema in one pass, then read the text with it."""
-    return read_csv(spark, path, infer_csv_schema(spark, path))
+    whole_files = breaks_lines(spark, path)
+    return _reader(spark, whole_files).schema(_infer(spark, path, whole_files)).csv(path)
 
 
 REPORT = StructType([StructField("table_name", StringType()),
